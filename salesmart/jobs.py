@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import DEFAULT_AS_OF
-from salesmart.plans import analytics, silver, star
+from salesmart.plans import analytics, quality, silver, star
 from salesmart.sources import read_extract, read_extracts
 
 
@@ -179,3 +179,81 @@ def report_products(spark, folder, as_of=DEFAULT_AS_OF):
 def product_yearly_performance(spark, folder):
     w = warehouse(spark, folder)
     return analytics.product_yearly_performance(w.fact_sales(), w.dim_products())
+
+
+# ---------------------------------------------------------------- quality
+
+_CHECK_BUILDERS = {
+    "check_customer_ids": lambda w: quality.check_customer_ids(w.silver_customers()),
+    "check_product_ids": lambda w: quality.check_product_ids(w.silver_products()),
+    "check_customer_key_spaces": lambda w: quality.check_customer_key_spaces(w.silver_customers()),
+    "check_product_name_spaces": lambda w: quality.check_product_name_spaces(w.silver_products()),
+    "check_category_spaces": lambda w: quality.check_category_spaces(w.silver_categories()),
+    "check_product_cost": lambda w: quality.check_product_cost(w.silver_products()),
+    "check_product_validity": lambda w: quality.check_product_validity(w.silver_products()),
+    "check_due_dates": lambda w: quality.check_due_dates(w.raw("crm_sales_details")),
+    "check_sales_date_order": lambda w: quality.check_sales_date_order(w.silver_sales()),
+    "check_sales_equation": lambda w: quality.check_sales_consistency(w.silver_sales()),
+    "check_birthdates": lambda w: quality.check_birthdates(w.silver_demographics(), w.as_of),
+    "check_customer_key_unique": lambda w: quality.check_customer_key_unique(w.dim_customers()),
+    "check_product_key_unique": lambda w: quality.check_product_key_unique(w.dim_products()),
+    "check_dim_natural_keys": lambda w: quality.check_dim_natural_keys(w.dim_customers(), w.dim_products()),
+    "check_fact_links": lambda w: quality.check_fact_links(w.fact_sales(), w.dim_customers(), w.dim_products()),
+}
+
+
+def _checks(w: Warehouse) -> dict[str, DataFrame]:
+    return {name: build(w) for name, build in _CHECK_BUILDERS.items()}
+
+
+def _check(name):
+    def job(spark, folder, as_of=DEFAULT_AS_OF):
+        return _CHECK_BUILDERS[name](warehouse(spark, folder, as_of))
+    job.__name__ = name
+    job.__doc__ = f"Run the quality check {name} on one delivery."
+    return job
+
+
+check_customer_ids = _check("check_customer_ids")
+check_product_ids = _check("check_product_ids")
+check_customer_key_spaces = _check("check_customer_key_spaces")
+check_product_name_spaces = _check("check_product_name_spaces")
+check_category_spaces = _check("check_category_spaces")
+check_product_cost = _check("check_product_cost")
+check_product_validity = _check("check_product_validity")
+check_due_dates = _check("check_due_dates")
+check_sales_date_order = _check("check_sales_date_order")
+check_sales_equation = _check("check_sales_equation")
+check_birthdates = _check("check_birthdates")
+check_customer_key_unique = _check("check_customer_key_unique")
+check_product_key_unique = _check("check_product_key_unique")
+check_dim_natural_keys = _check("check_dim_natural_keys")
+check_fact_links = _check("check_fact_links")
+
+
+def quality_report(spark, folder, as_of=DEFAULT_AS_OF):
+    return quality.quality_report(_checks(warehouse(spark, folder, as_of)))
+
+
+def profile_marital_status(spark, folder):
+    return quality.profile_marital_status(warehouse(spark, folder).silver_customers())
+
+
+def profile_product_line(spark, folder):
+    return quality.profile_product_line(warehouse(spark, folder).silver_products())
+
+
+def profile_gender(spark, folder):
+    return quality.profile_gender(warehouse(spark, folder).silver_demographics())
+
+
+def profile_country(spark, folder):
+    return quality.profile_country(warehouse(spark, folder).silver_locations())
+
+
+def profile_maintenance(spark, folder):
+    return quality.profile_maintenance(warehouse(spark, folder).silver_categories())
+
+
+def sales_repair_audit(spark, folder):
+    return quality.sales_repair_audit(read_extract(spark, folder, "crm_sales_details"))
