@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import DEFAULT_AS_OF
-from salesmart.plans import analytics, quality, silver, star
+from salesmart.plans import analytics, incremental, quality, silver, star
 from salesmart.sources import read_extract, read_extracts
 
 
@@ -257,3 +257,43 @@ def profile_maintenance(spark, folder):
 
 def sales_repair_audit(spark, folder):
     return quality.sales_repair_audit(read_extract(spark, folder, "crm_sales_details"))
+
+
+# ---------------------------------------------------------------- drop files
+
+def _drops(spark, folder):
+    return read_extract(spark, folder, "extract_files")
+
+
+def ingest_sales_drops(spark, folder):
+    return incremental.ingest_sales_drops(_drops(spark, folder))
+
+
+def ingest_customer_drops(spark, folder):
+    return incremental.ingest_customer_drops(_drops(spark, folder))
+
+
+def drop_file_validation(spark, folder):
+    return incremental.drop_file_validation(_drops(spark, folder))
+
+
+def kept_sales_drop_lines(spark, folder):
+    return incremental.kept_sales_drop_lines(_drops(spark, folder))
+
+
+def append_sales_drops(spark, folder, as_of=DEFAULT_AS_OF):
+    w = warehouse(spark, folder, as_of)
+    kept = incremental.kept_sales_drop_lines(_drops(spark, folder))
+    return incremental.append_sales_drops(w.fact_sales(), kept, w.dim_products(), w.dim_customers())
+
+
+def upsert_customer_drops(spark, folder):
+    w = warehouse(spark, folder)
+    changes = incremental.cleansed_customer_changes(_drops(spark, folder))
+    return incremental.upsert_customer_drops(w.silver_customers(), changes)
+
+
+def customer_change_history(spark, folder):
+    w = warehouse(spark, folder)
+    changes = incremental.cleansed_customer_changes(_drops(spark, folder))
+    return incremental.customer_change_history(w.silver_customers(), changes)
