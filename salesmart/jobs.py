@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import DEFAULT_AS_OF
-from salesmart.plans import analytics, incremental, quality, silver, star
+from salesmart.plans import analytics, approx, incremental, learn, pipeline, quality, silver, star
+from salesmart.session import checkpoint_root
 from salesmart.sources import read_extract, read_extracts
 
 
@@ -297,3 +298,55 @@ def customer_change_history(spark, folder):
     w = warehouse(spark, folder)
     changes = incremental.cleansed_customer_changes(_drops(spark, folder))
     return incremental.customer_change_history(w.silver_customers(), changes)
+
+
+# ---------------------------------------------------------------- approximate and learned
+
+def approx_monthly_customers(spark, folder):
+    return approx.approx_monthly_customers(warehouse(spark, folder).fact_sales())
+
+
+def approx_order_value_quantiles(spark, folder):
+    return approx.approx_order_value_quantiles(warehouse(spark, folder).fact_sales())
+
+
+def approx_top_products(spark, folder):
+    return approx.approx_top_products(warehouse(spark, folder).fact_sales())
+
+
+def customer_rfm_clusters(spark, folder, as_of=DEFAULT_AS_OF, k=4):
+    return learn.customer_rfm_clusters(warehouse(spark, folder, as_of).fact_sales(), as_of, k)
+
+
+def monthly_sales_forecast(spark, folder, horizon=3):
+    w = warehouse(spark, folder)
+    return learn.monthly_sales_forecast(w.fact_sales(), w.dim_products(), horizon)
+
+
+# ---------------------------------------------------------------- loads
+
+def warehouse_root(spark) -> str:
+    """Where the loads store tables: a folder under the cluster's shared
+    checkpoint directory."""
+    return f"{checkpoint_root(spark)}/warehouse"
+
+
+def load_bronze(spark, folder):
+    return pipeline.load_bronze(spark, read_extracts(spark, folder), warehouse_root(spark))
+
+
+def load_silver(spark, folder, as_of=DEFAULT_AS_OF):
+    root = warehouse_root(spark)
+    pipeline.load_bronze(spark, read_extracts(spark, folder), root)
+    return pipeline.load_silver(spark, root, as_of)
+
+
+def build_gold(spark, folder, as_of=DEFAULT_AS_OF):
+    root = warehouse_root(spark)
+    pipeline.load_bronze(spark, read_extracts(spark, folder), root)
+    pipeline.load_silver(spark, root, as_of)
+    return pipeline.build_gold(spark, root, as_of)
+
+
+def refresh_warehouse(spark, folder, as_of=DEFAULT_AS_OF):
+    return pipeline.refresh_warehouse(spark, read_extracts(spark, folder), warehouse_root(spark), as_of)
