@@ -68,7 +68,8 @@ class SalesDropBatchWriter:
         batch = batch.select("file_name", "line_no", "line").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             kept = without_resent(accepted_lines(batch, SALES_DROPS), SALES_COLUMNS)
-            earlier = _read_batches(spark, f"{self.root}/lines", before=batch_id)
+            earlier = (None if batch_id == 0
+                       else _read_batches(spark, f"{self.root}/lines", before=batch_id))
             if earlier is not None:
                 same = reduce(lambda a, b: a & b,
                               [kept[c].eqNullSafe(earlier[c]) for c in SALES_COLUMNS])
