@@ -49,10 +49,19 @@ def parse_int_date(c: ColumnOrName, strict: bool = False) -> Column:
 
     0, NULL and values whose decimal text is not 8 characters give NULL.  An
     impossible calendar date (30 February) gives NULL, or raises when ``strict``.
+    The date is assembled from integer parts (no text parsing); ``make_date``
+    only runs once year, month and day are known to be valid.
     """
-    text = _col(c).cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(F.length(text) == 8, parsed)
+    v = _col(c).cast("long")
+    if strict:
+        text = v.cast("string")
+        return F.when(F.length(text) == 8, F.to_date(text, "yyyyMMdd"))
+    year = F.call_function("div", v, F.lit(10000)).cast("int")
+    month = (F.call_function("div", v, F.lit(100)) % 100).cast("int")
+    day = (v % 100).cast("int")
+    month_ok = (v >= 10000000) & (v <= 99999999) & month.between(1, 12) & (day >= 1)
+    day_ok = day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month_ok, F.when(day_ok, F.make_date(year, month, day)))
 
 
 def repair_sales(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:

@@ -13,6 +13,12 @@ from salesmart import DEFAULT_AS_OF
 from salesmart.plans import analytics, approx, incremental, learn, pipeline, quality, silver, star
 from salesmart.session import checkpoint_root
 from salesmart.sources import read_extract, read_extracts
+from salesmart.sources.storage import materialize
+
+
+#: Large extracts that are spread over all cores when delivered as too few
+#: Parquet row groups to keep every core busy.
+SPREAD_TABLES = frozenset({"extract_files"})
 
 
 class Warehouse:
@@ -24,7 +30,8 @@ class Warehouse:
         self._cache: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_extract(self.spark, self.folder, name)
+        spread = self.spark.sparkContext.defaultParallelism if name in SPREAD_TABLES else None
+        return read_extract(self.spark, self.folder, name, spread)
 
     def _memo(self, key, build):
         if key not in self._cache:
@@ -50,11 +57,15 @@ class Warehouse:
         return self._memo("sk", lambda: silver.silver_categories(self.raw("erp_px_cat_g1v2")))
 
     def dim_customers(self):
-        return self._memo("dc", lambda: star.dim_customers(
-            self.silver_customers(), self.silver_demographics(), self.silver_locations()))
+        """The customer dimension, written once so its keys are computed once."""
+        return self._memo("dc", lambda: materialize(star.dim_customers(
+            self.silver_customers(), self.silver_demographics(), self.silver_locations()),
+            "dim_customers"))
 
     def dim_products(self):
-        return self._memo("dp", lambda: star.dim_products(self.silver_products(), self.silver_categories()))
+        """The product dimension, written once so its keys are computed once."""
+        return self._memo("dp", lambda: materialize(
+            star.dim_products(self.silver_products(), self.silver_categories()), "dim_products"))
 
     def fact_sales(self):
         return self._memo("fs", lambda: star.fact_sales(
@@ -263,7 +274,8 @@ def sales_repair_audit(spark, folder):
 # ---------------------------------------------------------------- drop files
 
 def _drops(spark, folder):
-    return read_extract(spark, folder, "extract_files")
+    # Parsing is CPU-heavy per line, so the lines are spread over all cores.
+    return read_extract(spark, folder, "extract_files", spark.sparkContext.defaultParallelism)
 
 
 def ingest_sales_drops(spark, folder):

@@ -13,9 +13,20 @@ from salesmart.schemas import BRONZE, MAX_TEXT_LENGTH, TABLE_NAMES
 _NULL_SENTINEL = "\u0001"
 
 
-def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One extract stored as Parquet at ``folder/name.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_extract(spark: SparkSession, folder: str, name: str,
+                 min_partitions: int | None = None) -> DataFrame:
+    """One extract stored as Parquet at ``folder/name.parquet``.
+
+    A Parquet file is split by row groups, so an extract written as one large
+    row group is read by few tasks.  When ``min_partitions`` is given and the
+    scan yields fewer partitions, rows are spread over that many partitions by
+    a hash of all columns (deterministic, so a retried task sees the same
+    rows); a delivery of many files or row groups is read as it is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions, *df.columns)
+    return df
 
 
 def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

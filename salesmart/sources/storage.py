@@ -73,3 +73,19 @@ def summary(spark: SparkSession, staged: list[StagedTable]) -> DataFrame:
     """Load summary rows ``(layer, table_name, row_count, seconds)``."""
     rows = [(t.layer, t.table, t.rows, float(t.seconds)) for t in staged]
     return spark.createDataFrame(rows, LOAD_SUMMARY)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return a scan of it.
+
+    Used for dimensions that several parts of one job read: their surrogate
+    keys are computed once, the lineage is cut (a lost executor re-reads the
+    files instead of recomputing joins), and the planner sees the real size
+    of the written files.
+    """
+    from salesmart.session import checkpoint_root
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{new_run_id()}-{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -27,8 +27,8 @@ def _bag(df, cols):
 
 def test_restart_gives_batch_result(spark, small, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
-    products = jobs.dim_products(spark, small).checkpoint()
-    customers = jobs.dim_customers(spark, small).checkpoint()
+    products = jobs.dim_products(spark, small)
+    customers = jobs.dim_customers(spark, small)
     _land(spark, small, landing, "2025-01-01", "2025-01-31")
     start_sales_drop_stream(spark, landing, out, ckpt, products, customers).awaitTermination()
     _land(spark, small, landing, "2025-02-01", "2025-02-28")
