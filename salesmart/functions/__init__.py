@@ -10,7 +10,7 @@ from salesmart.functions.cleanse import (
     repair_sales, split_product_key, strip_prefix, trim_spaces,
 )
 from salesmart.functions.codes import (
-    band, map_codes, map_country, map_gender, map_product_line,
+    band, map_codes, map_country, map_gender, map_product_line, prefer_source,
 )
 from salesmart.functions.measures import (
     age_group, avg_monthly_value, avg_order_value, avg_selling_price, cost_band,
@@ -21,7 +21,7 @@ __all__ = [
     "age_years", "completed_months", "days_in_month", "recency_day_part", "recency_months",
     "cast_with_default", "null_future_dates", "parse_int_date", "remove_separator",
     "repair_price", "repair_sales", "split_product_key", "strip_prefix", "trim_spaces",
-    "band", "map_codes", "map_country", "map_gender", "map_product_line",
+    "band", "map_codes", "map_country", "map_gender", "map_product_line", "prefer_source",
     "age_group", "avg_monthly_value", "avg_order_value", "avg_selling_price", "cost_band",
     "customer_segment", "product_segment",
 ]

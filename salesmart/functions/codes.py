@@ -68,3 +68,10 @@ def band(value: ColumnOrName, rules: Sequence[tuple[Column, str]], default: str)
         expr = (F.when(predicate, F.lit(label)) if expr is None
                 else expr.when(predicate, F.lit(label)))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+
+
+def prefer_source(primary: ColumnOrName, fallback: ColumnOrName, unknown: str = "n/a") -> Column:
+    """The primary source's value unless it is ``unknown`` or NULL; then the
+    fallback's; then ``unknown``.  A blank fallback value is kept."""
+    p, f = _col(primary), _col(fallback)
+    return F.when(p.isNotNull() & (p != F.lit(unknown)), p).otherwise(F.coalesce(f, F.lit(unknown)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import DEFAULT_AS_OF
+from salesmart.functions import prefer_source
 from salesmart.operators import broadcast_if_small, current_versions, surrogate_key, version_as_of
 from salesmart.plans.silver import SILVER_CTES, silver_demographics_sql
 
@@ -29,8 +30,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     loc = locations.select(F.col("cid").alias("l_cid"), "cntry")
     joined = (c.join(d, F.col("c.cst_key") == F.col("d_cid"), "left")
               .join(loc, F.col("c.cst_key") == F.col("l_cid"), "left"))
-    gender = (F.when(F.col("cst_gender") != F.lit("n/a"), F.col("cst_gender"))
-              .otherwise(F.coalesce(F.col("gen"), F.lit("n/a"))))
+    gender = prefer_source("cst_gender", "gen")
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

@@ -86,3 +86,8 @@ def test_averages(spark):
     assert [(r.a, r.m) for r in got] == [(3, 3.5), (3, 7.0), (0, 0.0)]
     lines = spark.createDataFrame([(10, 1), (10, 4), (10, 0)], "s int, q int")
     assert lines.agg(fn.avg_selling_price("s", "q")).first()[0] == 6.3
+
+
+def test_prefer_source(spark):
+    df = spark.createDataFrame([("Male", "Female"), ("n/a", "F"), ("n/a", None), ("n/a", "")], "p string, f string")
+    assert [r[0] for r in df.select(fn.prefer_source("p", "f")).collect()] == ["Male", "F", "n/a", ""]
