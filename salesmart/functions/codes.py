@@ -57,12 +57,11 @@ def map_country(c: ColumnOrName, mapping: Mapping[str, str] = COUNTRY_CODES,
     return expr.otherwise(v)
 
 
-def band(value: ColumnOrName, rules: Sequence[tuple[Column, str]], default: str) -> Column:
+def band(rules: Sequence[tuple[Column, str]], default: str) -> Column:
     """First rule whose predicate holds names the band; otherwise ``default``.
 
     ``rules`` pairs a predicate Column with a label; NULL predicates do not hold.
     """
-    del value  # the predicates already reference the value
     expr = None
     for predicate, label in rules:
         expr = (F.when(predicate, F.lit(label)) if expr is None

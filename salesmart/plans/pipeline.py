@@ -107,7 +107,7 @@ def refresh_warehouse(spark: SparkSession, extracts: dict[str, DataFrame], root:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 def _counts_sql(layer: str, tables: dict[str, str]) -> str:
     return "\nUNION ALL\n".join(

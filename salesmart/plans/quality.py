@@ -238,7 +238,7 @@ def sales_repair_audit(raw_sales: DataFrame) -> DataFrame:
                     (F.col("lines") / F.col("__total")).alias("share")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 CHECK_CUSTOMER_IDS_SQL = f"""WITH {GOLD_CTES}
 SELECT cst_id, count(*)::BIGINT AS row_count FROM silver_customers

@@ -1,4 +1,4 @@
-"""Pairs of (job, reference SQL) for every query whose result SQL can state."""
+"""Pairs of (job, DuckDB statement) for every query whose result SQL can state."""
 
 from salesmart import jobs
 from salesmart.plans import analytics, approx, incremental, pipeline, quality, silver, star

@@ -34,6 +34,7 @@ def test_failed_bronze_load_names_table_and_keeps_old_rows(spark, small, tmp_pat
     extracts = read_extracts(spark, small)
     pipeline.load_bronze(spark, extracts, root)
     before = spark.table("bronze.erp_loc_a101").count()
+    # Deliberately corrupted extract, made up for the test: over-long country text.
     broken = dict(extracts)
     broken["erp_loc_a101"] = extracts["erp_loc_a101"].withColumn(
         "cntry", F.when(F.col("cid").endswith("5"), F.lit("x" * 51)).otherwise(F.col("cntry")))
@@ -48,6 +49,7 @@ def test_failed_silver_load_on_bad_cost_switches_nothing(spark, small, tmp_path)
     pipeline.load_bronze(spark, extracts, root)
     pipeline.load_silver(spark, root)
     stamp = spark.table("silver.crm_sales_details").select("dwh_create_date").first()[0]
+    # Deliberately corrupted extract, made up for the test: a cost that is not an integer.
     broken = dict(extracts)
     broken["crm_prd_info"] = extracts["crm_prd_info"].withColumn("prd_cost", F.lit("12.5"))
     pipeline.load_bronze(spark, broken, root)

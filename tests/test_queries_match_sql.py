@@ -1,4 +1,4 @@
-"""Every query against its reference SQL in DuckDB, on the smallest delivery
+"""Every query against its DuckDB statement, on the smallest delivery
 and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
