@@ -19,3 +19,37 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+#: Share of the left side's rows above which a join key is treated as hot.
+HOT_KEY_SHARE = 0.01
+
+
+def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Left outer equi-join of a large table to a lookup table, safe under skew.
+
+    * A lookup side of proven small size is broadcast: no shuffle of ``left``.
+    * Otherwise the keys that hold at least ``hot_share`` of ``left``'s rows
+      are found in one pass (``freqItems``, at most ``1 / hot_share`` keys).
+      Lines with a hot key are joined against a broadcast of only those keys'
+      lookup rows; the remaining lines take the shuffle join, whose partitions
+      no longer hold the hot keys.  The two parts are concatenated.
+
+    ``right_key`` must not share a name with a column of ``left``.
+    """
+    cond = F.col(left_key) == F.col(right_key)
+    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return left.join(F.broadcast(right), cond, "left")
+    found = left.stat.freqItems([left_key], hot_share).first()[0]
+    hot = [k for k in found if k is not None]
+    if not hot:
+        return left.join(right, cond, "left")
+    hot_right = right.where(F.col(right_key).isin(hot))
+    if hot_right.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+        return left.join(right, cond, "left")
+    is_hot = F.col(left_key).isin(hot)
+    hot_part = left.where(is_hot).join(F.broadcast(hot_right), cond, "left")
+    cold_part = left.where(~is_hot | F.col(left_key).isNull()).join(right, cond, "left")
+    return hot_part.unionByName(cold_part)

@@ -4,8 +4,9 @@ Dimensions get dense surrogate keys in a fixed global order
 (:func:`salesmart.operators.surrogate_key`).  Every fact-to-dimension join is
 a left join, so unmatched lines stay with NULL keys.  The product dimension and
 the category lookup are broadcast only after their row count is proven small;
-the customer dimension is joined by shuffle, where adaptive execution splits
-the partition of a customer that holds a large share of all lines.
+a larger customer dimension is joined by shuffle, with the lines of customers
+that hold a large share of all lines split off and joined by broadcast
+(:func:`salesmart.operators.lookup_join`).
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from salesmart import DEFAULT_AS_OF
 from salesmart.functions import prefer_source
-from salesmart.operators import broadcast_if_small, current_versions, surrogate_key, version_as_of
+from salesmart.operators import (
+    broadcast_if_small, current_versions, lookup_join, surrogate_key, version_as_of,
+)
 from salesmart.plans.silver import SILVER_CTES, silver_demographics_sql
 
 
@@ -76,10 +79,9 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     Always the current product version; a natural key on several dimension
     rows multiplies the line.
     """
-    pk = broadcast_if_small(products.select(F.col("product_number").alias("__pn"), "product_key"))
+    pk = products.select(F.col("product_number").alias("__pn"), "product_key")
     ck = customers.select(F.col("customer_id").alias("__cid"), "customer_key")
-    joined = (sales.join(pk, sales["sls_prd_key"] == pk["__pn"], "left")
-              .join(ck, sales["sls_cust_id"] == ck["__cid"], "left"))
+    joined = lookup_join(lookup_join(sales, pk, "sls_prd_key", "__pn"), ck, "sls_cust_id", "__cid")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -108,7 +110,7 @@ def fact_sales_as_of(sales: DataFrame, products: DataFrame, customers: DataFrame
     matched = version_as_of(lines, versions, "sls_prd_key", "sls_order_dt", "__pkey",
                             "__start", "__end", ["__start", "product_id"], "__line")
     ck = customers.select(F.col("customer_id").alias("__cid"), "customer_key")
-    joined = matched.join(ck, matched["sls_cust_id"] == ck["__cid"], "left")
+    joined = lookup_join(matched, ck, "sls_cust_id", "__cid")
     margin = (F.col("sls_sales").cast("long")
               - F.col("sls_quantity").cast("long") * F.col("product_cost").cast("long"))
     return joined.select(

@@ -67,3 +67,17 @@ def test_surrogate_key_is_dense_and_ordered_across_buckets(spark, rows):
     expected = {(r.a, r.b, r.c): r.expected for r in _global_numbers(df, ["a", "b", "c"]).collect()}
     assert got == expected
     assert sorted(got.values()) == list(range(1, len(rows) + 1))
+
+
+def test_lookup_join_splits_hot_keys_and_keeps_every_line(spark):
+    from salesmart.operators import lookup_join
+    # One key holds a third of the lines; the lookup is too big to broadcast here.
+    lines = spark.createDataFrame([(i, 7 if i % 3 == 0 else 1000 + i) for i in range(600)] + [(1000, None)],
+                                  "line int, k int")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(0, 1500, 2)] + [(7, "dup")], "dk int, v string")
+    got = lookup_join(lines, dim, "k", "dk", max_broadcast_rows=10)
+    expected = lines.join(dim, lines["k"] == dim["dk"], "left")
+    cols = ["line", "k", "dk", "v"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
+        sorted(tuple(r) for r in expected.select(*cols).collect())
+    assert "Union" in got._jdf.queryExecution().optimizedPlan().toString()
