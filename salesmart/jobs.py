@@ -18,7 +18,7 @@ from salesmart.sources.storage import materialize
 
 #: Large extracts that are spread over all cores when delivered as too few
 #: Parquet row groups to keep every core busy.
-SPREAD_TABLES = frozenset({"extract_files"})
+SPREAD_TABLES = frozenset({"crm_sales_details", "extract_files"})
 
 
 class Warehouse:
@@ -268,14 +268,13 @@ def profile_maintenance(spark, folder):
 
 
 def sales_repair_audit(spark, folder):
-    return quality.sales_repair_audit(read_extract(spark, folder, "crm_sales_details"))
+    return quality.sales_repair_audit(warehouse(spark, folder).raw("crm_sales_details"))
 
 
 # ---------------------------------------------------------------- drop files
 
 def _drops(spark, folder):
-    # Parsing is CPU-heavy per line, so the lines are spread over all cores.
-    return read_extract(spark, folder, "extract_files", spark.sparkContext.defaultParallelism)
+    return warehouse(spark, folder).raw("extract_files")
 
 
 def ingest_sales_drops(spark, folder):
@@ -362,3 +361,19 @@ def build_gold(spark, folder, as_of=DEFAULT_AS_OF):
 
 def refresh_warehouse(spark, folder, as_of=DEFAULT_AS_OF):
     return pipeline.refresh_warehouse(spark, read_extracts(spark, folder), warehouse_root(spark), as_of)
+
+
+# ---------------------------------------------------------------- part-to-whole and cumulative
+
+def category_sales_share(spark, folder):
+    w = warehouse(spark, folder)
+    return analytics.category_sales_share(w.fact_sales(), w.dim_products())
+
+
+def sales_by_country(spark, folder):
+    w = warehouse(spark, folder)
+    return analytics.sales_by_country(w.fact_sales(), w.dim_customers())
+
+
+def sales_running_total(spark, folder):
+    return analytics.sales_running_total(warehouse(spark, folder).fact_sales())

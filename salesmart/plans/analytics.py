@@ -439,3 +439,78 @@ SELECT a.order_year, a.product_key, a.product_name, a.current_sales, a.avg_sales
             WHEN a.current_sales - p.current_sales = 0 THEN 'No Change' END AS py_change
 FROM a LEFT JOIN y AS p ON p.product_key = a.product_key AND p.order_year = a.order_year - 1
 """
+
+
+# ---------------------------------------------------------------- part-to-whole and cumulative
+
+def category_sales_share(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's total sales and its share of all sales, largest first.
+
+    Lines are totalled per product key first, so only one row per product
+    meets the dimension; the grand total is a window over the category rows
+    (one per category).  Lines without a product, or products without a
+    category, form the NULL category.
+    """
+    per_key = fact.groupBy("product_key").agg(F.sum("sales_amount").alias("__s"))
+    cats = products.select("product_key", "category")
+    per_cat = (per_key.join(cats, "product_key", "left")
+               .groupBy("category").agg(F.sum("__s").cast("long").alias("total_sales")))
+    grand = F.sum("total_sales").over(Window.partitionBy())
+    return (per_cat.withColumn("share", F.col("total_sales").cast("double") / grand)
+            .orderBy(F.col("total_sales").desc_nulls_last(), F.col("category").asc_nulls_last()))
+
+
+CATEGORY_SALES_SHARE_SQL = f"""WITH {GOLD_CTES},
+c AS (SELECT p.category, sum(f.sales_amount)::BIGINT AS total_sales
+      FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1)
+SELECT category, total_sales, total_sales::DOUBLE / sum(total_sales) OVER () AS share
+FROM c ORDER BY total_sales DESC NULLS LAST, category ASC NULLS LAST
+"""
+
+
+def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales, distinct orders and distinct customers per customer country and
+    order year, over dated lines.  Lines without a customer, or customers
+    without a location, form the NULL country."""
+    countries = customers.select("customer_key", "country")
+    lines = _dated(fact).select(F.year("order_date").alias("order_year"), "customer_key",
+                                "order_number", "sales_amount")
+    return (lines.join(countries, "customer_key", "left")
+            .groupBy("country", "order_year")
+            .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
+                 F.countDistinct("order_number").alias("total_orders"),
+                 F.countDistinct("customer_key").alias("total_customers"))
+            .orderBy(F.col("country").asc_nulls_last(), "order_year"))
+
+
+SALES_BY_COUNTRY_SQL = f"""WITH {GOLD_CTES}
+SELECT c.country, year(f.order_date)::INTEGER AS order_year, sum(f.sales_amount)::BIGINT AS total_sales,
+       count(DISTINCT f.order_number)::BIGINT AS total_orders,
+       count(DISTINCT f.customer_key)::BIGINT AS total_customers
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+WHERE f.order_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY c.country ASC NULLS LAST, order_year
+"""
+
+
+def sales_running_total(fact: DataFrame) -> DataFrame:
+    """Monthly sales with the running total and the running average of monthly
+    sales within each year (the window holds one row per month)."""
+    monthly = (_dated(fact)
+               .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+               .agg(F.sum("sales_amount").cast("long").alias("total_sales")))
+    w = (Window.partitionBy("order_year").orderBy("order_month")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (monthly.withColumn("running_total_sales", F.sum("total_sales").over(w).cast("long"))
+            .withColumn("running_avg_sales", F.avg("total_sales").over(w))
+            .orderBy("order_year", "order_month"))
+
+
+SALES_RUNNING_TOTAL_SQL = f"""WITH {GOLD_CTES},
+m AS (SELECT year(order_date)::INTEGER AS order_year, month(order_date)::INTEGER AS order_month,
+             sum(sales_amount)::BIGINT AS total_sales
+      FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT *, sum(total_sales) OVER w::BIGINT AS running_total_sales, avg(total_sales) OVER w AS running_avg_sales
+FROM m WINDOW w AS (PARTITION BY order_year ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+ORDER BY order_year, order_month
+"""

@@ -19,13 +19,15 @@ def read_extract(spark: SparkSession, folder: str, name: str,
 
     A Parquet file is split by row groups, so an extract written as one large
     row group is read by few tasks.  When ``min_partitions`` is given and the
-    scan yields fewer partitions, rows are spread over that many partitions by
-    a hash of all columns (deterministic, so a retried task sees the same
-    rows); a delivery of many files or row groups is read as it is.
+    scan yields fewer partitions, rows are spread round-robin over that many
+    partitions.  Filters and column pruning still reach the scan (the exchange
+    sits above them), and Spark sorts before a round-robin exchange so that a
+    retried task gets the same rows.  A delivery of many files or row groups is
+    read as it is, without the exchange.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions, *df.columns)
+        df = df.repartition(min_partitions)
     return df
 
 

@@ -29,6 +29,9 @@ EXACT = {
     "customer_segment_summary": (jobs.customer_segment_summary, analytics.CUSTOMER_SEGMENT_SUMMARY_SQL),
     "report_products": (jobs.report_products, analytics.REPORT_PRODUCTS_SQL),
     "product_yearly_performance": (jobs.product_yearly_performance, analytics.PRODUCT_YEARLY_PERFORMANCE_SQL),
+    "category_sales_share": (jobs.category_sales_share, analytics.CATEGORY_SALES_SHARE_SQL),
+    "sales_by_country": (jobs.sales_by_country, analytics.SALES_BY_COUNTRY_SQL),
+    "sales_running_total": (jobs.sales_running_total, analytics.SALES_RUNNING_TOTAL_SQL),
     "check_customer_ids": (jobs.check_customer_ids, quality.CHECK_CUSTOMER_IDS_SQL),
     "check_product_ids": (jobs.check_product_ids, quality.CHECK_PRODUCT_IDS_SQL),
     "check_customer_key_spaces": (jobs.check_customer_key_spaces, quality.CHECK_CUSTOMER_KEY_SPACES_SQL),
@@ -74,4 +77,6 @@ ORDERED = {
     "least_active_customers": ["customer_key"],
     "check_sales_equation": ["sls_sales", "sls_quantity", "sls_price"],
     "profile_country": ["cntry"],
+    "category_sales_share": ["category"],
+    "sales_running_total": ["order_year", "order_month"],
 }
