@@ -3,11 +3,11 @@ business measures.  Each returns a :class:`pyspark.sql.Column` built from
 built-in functions, so it runs inside whole-stage code generation."""
 
 from salesmart.functions.calendar import (
-    age_years, completed_months, days_in_month, recency_day_part, recency_months,
+    age_years, completed_months, days_in_month, lifespan_months, recency_day_part, recency_months,
 )
 from salesmart.functions.cleanse import (
     cast_with_default, null_future_dates, parse_int_date, remove_separator, repair_price,
-    repair_sales, split_product_key, strip_prefix, trim_spaces,
+    repair_sales, split_product_key, strip_prefix, trim_columns, trim_spaces,
 )
 from salesmart.functions.codes import (
     band, map_codes, map_country, map_gender, map_product_line, prefer_source,
@@ -18,9 +18,9 @@ from salesmart.functions.measures import (
 )
 
 __all__ = [
-    "age_years", "completed_months", "days_in_month", "recency_day_part", "recency_months",
+    "age_years", "completed_months", "days_in_month", "lifespan_months", "recency_day_part", "recency_months",
     "cast_with_default", "null_future_dates", "parse_int_date", "remove_separator",
-    "repair_price", "repair_sales", "split_product_key", "strip_prefix", "trim_spaces",
+    "repair_price", "repair_sales", "split_product_key", "strip_prefix", "trim_columns", "trim_spaces",
     "band", "map_codes", "map_country", "map_gender", "map_product_line", "prefer_source",
     "age_group", "avg_monthly_value", "avg_order_value", "avg_selling_price", "cost_band",
     "customer_segment", "product_segment",

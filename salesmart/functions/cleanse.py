@@ -13,6 +13,11 @@ def trim_spaces(c: ColumnOrName) -> Column:
     return F.trim(_col(c))
 
 
+def trim_columns(df, cols):
+    """``df`` with outer spaces stripped from each of ``cols``."""
+    return df.withColumns({c: trim_spaces(c) for c in cols})
+
+
 def strip_prefix(c: ColumnOrName, prefix: str = "NAS") -> Column:
     """Remove one leading, case-sensitive ``prefix``."""
     c = _col(c)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart import DEFAULT_AS_OF
 from salesmart.plans import analytics, silver, star
 from salesmart.schemas import BRONZE, TABLE_NAMES
-from salesmart.sources.extracts import conform_schema
+from salesmart.sources.extracts import conform_schema, csv_ingest
 from salesmart.sources.storage import (
     StagedTable, create_layers, new_run_id, publish, stage, summary,
 )
@@ -37,6 +37,25 @@ def load_bronze(spark: SparkSession, extracts: dict[str, DataFrame], root: str,
     return summary(spark, staged)
 
 
+#: File of each extract in a source drop folder, as the source systems name them.
+SOURCE_FILES = {
+    "crm_cust_info": "source_crm/cust_info.csv",
+    "crm_prd_info": "source_crm/prd_info.csv",
+    "crm_sales_details": "source_crm/sales_details.csv",
+    "erp_cust_az12": "source_erp/CUST_AZ12.csv",
+    "erp_loc_a101": "source_erp/LOC_A101.csv",
+    "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2.csv",
+}
+
+
+def load_bronze_from_csv(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Load the six extracts from their CSV files under ``source_dir`` (typed
+    scans that fail on a malformed row) into the bronze tables."""
+    extracts = {name: csv_ingest(spark, f"{source_dir.rstrip('/')}/{rel}", BRONZE[name])
+                for name, rel in SOURCE_FILES.items()}
+    return load_bronze(spark, extracts, root)
+
+
 def load_silver(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                 load_ts: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
     """Rebuild the six silver tables from the published bronze tables, with

@@ -29,6 +29,11 @@ def load_time(load_ts: dt.datetime | None = None):
     return F.lit(ts).cast("timestamp_ntz").alias("dwh_create_date")
 
 
+def stamp_load_time(df: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
+    """``df`` with ``dwh_create_date``: one load time for every row of the run."""
+    return df.select("*", load_time(load_ts))
+
+
 def silver_customers(raw: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
     """Latest row per customer id, names trimmed, gender mapped.
 

@@ -89,3 +89,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/materialized/{new_run_id()}-{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def full_refresh(df: DataFrame, root: str, layer: str, table: str) -> StagedTable:
+    """Replace the rows of ``layer.table`` with ``df``: written to a new run
+    folder, then published.  A failed write leaves the old rows published."""
+    spark = df.sparkSession
+    create_layers(spark, root, (layer,))
+    staged = stage(df, root, layer, table, new_run_id())
+    publish(spark, [staged])
+    return staged
+
+
+def publish_views(frames: dict[str, DataFrame]) -> None:
+    """Expose DataFrames by name for ad hoc SQL in the session."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)

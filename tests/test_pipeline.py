@@ -74,3 +74,25 @@ def test_csv_ingest_fails_on_bad_integer(spark, tmp_path):
     path.write_text("prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt\nx1,K,N,1,R,2003-07-01,\n")
     with pytest.raises(Exception):
         csv_ingest(spark, str(path), BRONZE["crm_prd_info"]).collect()
+
+
+def test_bronze_from_csv_round_trip(spark, small, tmp_path):
+    src = tmp_path / "src"
+    extracts = read_extracts(spark, small)
+    for name, rel in pipeline.SOURCE_FILES.items():
+        (extracts[name].coalesce(1).write
+         .option("header", True).option("quote", '"').option("escape", '"')
+         .option("nullValue", None).option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(str(src / (rel + ".d"))))
+    import glob
+    import shutil
+    for rel in pipeline.SOURCE_FILES.values():
+        part = glob.glob(str(src / (rel + ".d") / "part-*.csv"))[0]
+        shutil.copy(part, src / rel)
+    root = str(tmp_path / "wh")
+    counts = {r.table_name: r.row_count for r in pipeline.load_bronze_from_csv(spark, str(src), root).collect()}
+    for name in pipeline.SOURCE_FILES:
+        assert counts[name] == extracts[name].count()
+        got = spark.table(f"bronze.{name}").exceptAll(extracts[name]).count()
+        assert got == 0, name
