@@ -101,14 +101,12 @@ def fact_sales_as_of(sales: DataFrame, products: DataFrame, customers: DataFrame
     looks up the version whose start-to-end range contains the order date
     (latest start, then largest id, when several do).
     """
-    lines = sales.withColumn("__line", F.monotonically_increasing_id())
     versions = products.select(F.col("prd_key").alias("__pkey"), F.col("prd_id").alias("product_id"),
                                F.col("prd_cost").alias("product_cost"),
                                F.col("prd_start_dt").alias("__start"),
                                F.col("prd_end_dt").alias("__end"))
-    versions = broadcast_if_small(versions)
-    matched = version_as_of(lines, versions, "sls_prd_key", "sls_order_dt", "__pkey",
-                            "__start", "__end", ["__start", "product_id"], "__line")
+    matched = version_as_of(sales, versions, "sls_prd_key", "sls_order_dt", "__pkey",
+                            "__start", "__end", ["__start", "product_id"])
     ck = customers.select(F.col("customer_id").alias("__cid"), "customer_key")
     joined = lookup_join(matched, ck, "sls_cust_id", "__cid")
     margin = (F.col("sls_sales").cast("long")

@@ -32,12 +32,17 @@ def test_derive_validity_and_current(spark):
 
 def test_version_as_of_picks_latest_start_then_largest_id(spark):
     events = spark.createDataFrame([(1, "P", D(2020, 5, 1)), (2, "P", D(2019, 1, 1)), (3, "P", None),
-                                    (4, "Q", D(2020, 1, 1))], "eid int, key string, d date")
+                                    (4, "Q", D(2020, 1, 1)), (5, "R", D(2021, 3, 1)), (6, "R", D(2020, 3, 1)),
+                                    (7, "R", D(2019, 3, 1)), (8, "R", D(2021, 3, 1))], "eid int, key string, d date")
     versions = spark.createDataFrame(
         [("P", 10, D(2020, 1, 1), None), ("P", 11, D(2020, 1, 1), D(2020, 12, 31)),
-         ("P", 9, D(2018, 1, 1), D(2019, 12, 31))], "vkey string, vid int, s date, e date")
-    out = version_as_of(events, versions, "key", "d", "vkey", "s", "e", ["s", "vid"], "eid")
-    assert sorted((r.eid, r.vid) for r in out.collect()) == [(1, 11), (2, 9), (3, None), (4, None)]
+         ("P", 9, D(2018, 1, 1), D(2019, 12, 31)),
+         ("R", 20, D(2020, 1, 1), D(2020, 12, 31)), ("R", 21, D(2021, 1, 1), None),
+         ("R", 22, D(2021, 1, 1), D(2019, 1, 1))], "vkey string, vid int, s date, e date")
+    for eid in ("eid", None):
+        out = version_as_of(events, versions, "key", "d", "vkey", "s", "e", ["s", "vid"], eid)
+        assert sorted((r.eid, r.vid) for r in out.collect()) == [
+            (1, 11), (2, 9), (3, None), (4, None), (5, 21), (6, 20), (7, None), (8, 21)]
 
 
 def test_broadcast_if_small_only_marks_small_sides(spark):
