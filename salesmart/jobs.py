@@ -7,6 +7,8 @@ needs from the raw tables (silver, then gold) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import DEFAULT_AS_OF
@@ -67,9 +69,22 @@ class Warehouse:
         return self._memo("dp", lambda: materialize(
             star.dim_products(self.silver_products(), self.silver_categories()), "dim_products"))
 
+    def dimensions(self):
+        """Both dimensions, built as two concurrent Spark jobs when neither
+        exists yet (they share no work and each is small next to the fact)."""
+        if "dc" not in self._cache and "dp" not in self._cache:
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                customers = pool.submit(self.dim_customers)
+                products = pool.submit(self.dim_products)
+                customers.result()
+                products.result()
+        return self.dim_products(), self.dim_customers()
+
     def fact_sales(self):
-        return self._memo("fs", lambda: star.fact_sales(
-            self.silver_sales(), self.dim_products(), self.dim_customers()))
+        def build():
+            products, customers = self.dimensions()
+            return star.fact_sales(self.silver_sales(), products, customers)
+        return self._memo("fs", build)
 
 
 def warehouse(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> Warehouse:
