@@ -230,6 +230,7 @@ _CHECK_BUILDERS = {
 
 
 def _checks(w: Warehouse) -> dict[str, DataFrame]:
+    w.dimensions()
     return {name: build(w) for name, build in _CHECK_BUILDERS.items()}
 
 
