@@ -15,12 +15,19 @@ def test_no_python_udfs(spark, small):
         assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
 
 
+def _scan_schemas(df, table):
+    lines = plan(df).splitlines()
+    return [ln.split("ReadSchema: ", 1)[1] for ln in lines
+            if "FileScan" in ln and f"/{table}.parquet" in ln and "ReadSchema: " in ln]
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, small):
-    p = jobs.silver_customers(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "IsNotNull(cst_id)" in p
-    trend = jobs.sales_trend_monthly(spark, small)
-    text = trend._jdf.queryExecution().executedPlan().toString()
-    assert "sls_ship_dt" not in text.split("ReadSchema")[1] if "ReadSchema" in text else True
+    p = plan(jobs.silver_customers(spark, small))
+    assert "PushedFilters: [IsNotNull(cst_id)]" in p
+    schemas = _scan_schemas(jobs.sales_trend_monthly(spark, small), "crm_sales_details")
+    assert schemas and all("sls_ship_dt" not in s and "sls_due_dt" not in s for s in schemas)
+    dated = _scan_schemas(jobs.top_customers(spark, small), "crm_sales_details")
+    assert dated and all("sls_order_dt" not in s and "sls_ship_dt" not in s for s in dated)
 
 
 def test_rank_filters_are_cut_before_the_exchange(spark, small):
