@@ -393,3 +393,7 @@ def sales_by_country(spark, folder):
 
 def sales_running_total(spark, folder):
     return analytics.sales_running_total(warehouse(spark, folder).fact_sales())
+
+
+def customer_cohort_retention(spark, folder):
+    return analytics.customer_cohort_retention(warehouse(spark, folder).fact_sales())

@@ -514,3 +514,42 @@ SELECT *, sum(total_sales) OVER w::BIGINT AS running_total_sales, avg(total_sale
 FROM m WINDOW w AS (PARTITION BY order_year ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ORDER BY order_year, order_month
 """
+
+
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Customers per first-order month (cohort) and the share of each cohort
+    that orders again ``months_since`` calendar months later.
+
+    Built from two aggregations: the distinct (customer, month) pairs of dated
+    lines, and each customer's first month; the pairs then meet their
+    customer's cohort in one equi-join on the customer.
+    """
+    active = (_dated(fact).where(F.col("customer_key").isNotNull())
+              .select("customer_key", (F.year("order_date") * 12 + F.month("order_date") - 1).alias("m"))
+              .distinct())
+    cohorts = active.groupBy("customer_key").agg(F.min("m").alias("c"))
+    sizes = cohorts.groupBy("c").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = (active.join(cohorts, "customer_key")
+              .groupBy("c", (F.col("m") - F.col("c")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    return (counts.join(sizes, "c")
+            .select(F.floor(F.col("c") / 12).cast("int").alias("cohort_year"),
+                    (F.pmod(F.col("c"), F.lit(12)) + 1).cast("int").alias("cohort_month"),
+                    F.col("months_since").cast("int").alias("months_since"),
+                    "customers", "cohort_size",
+                    (F.col("customers") / F.col("cohort_size")).alias("retention"))
+            .orderBy("cohort_year", "cohort_month", "months_since"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {GOLD_CTES},
+a AS (SELECT DISTINCT customer_key, year(order_date) * 12 + month(order_date) - 1 AS m
+      FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL),
+c AS (SELECT customer_key, min(m) AS c FROM a GROUP BY customer_key),
+s AS (SELECT c, count(*) AS cohort_size FROM c GROUP BY c),
+k AS (SELECT c.c, a.m - c.c AS months_since, count(*) AS customers FROM a JOIN c USING (customer_key) GROUP BY 1, 2)
+SELECT (k.c // 12)::INTEGER AS cohort_year, (k.c % 12 + 1)::INTEGER AS cohort_month,
+       k.months_since::INTEGER AS months_since, k.customers::BIGINT AS customers,
+       s.cohort_size::BIGINT AS cohort_size, k.customers::DOUBLE / s.cohort_size AS retention
+FROM k JOIN s USING (c)
+ORDER BY cohort_year, cohort_month, months_since
+"""

@@ -32,6 +32,7 @@ EXACT = {
     "category_sales_share": (jobs.category_sales_share, analytics.CATEGORY_SALES_SHARE_SQL),
     "sales_by_country": (jobs.sales_by_country, analytics.SALES_BY_COUNTRY_SQL),
     "sales_running_total": (jobs.sales_running_total, analytics.SALES_RUNNING_TOTAL_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, analytics.CUSTOMER_COHORT_RETENTION_SQL),
     "check_customer_ids": (jobs.check_customer_ids, quality.CHECK_CUSTOMER_IDS_SQL),
     "check_product_ids": (jobs.check_product_ids, quality.CHECK_PRODUCT_IDS_SQL),
     "check_customer_key_spaces": (jobs.check_customer_key_spaces, quality.CHECK_CUSTOMER_KEY_SPACES_SQL),
