@@ -397,3 +397,7 @@ def sales_running_total(spark, folder):
 
 def customer_cohort_retention(spark, folder):
     return analytics.customer_cohort_retention(warehouse(spark, folder).fact_sales())
+
+
+def shipping_delay_by_month(spark, folder):
+    return analytics.shipping_delay_by_month(warehouse(spark, folder).fact_sales())

@@ -553,3 +553,27 @@ SELECT (k.c // 12)::INTEGER AS cohort_year, (k.c % 12 + 1)::INTEGER AS cohort_mo
 FROM k JOIN s USING (c)
 ORDER BY cohort_year, cohort_month, months_since
 """
+
+
+def shipping_delay_by_month(fact: DataFrame) -> DataFrame:
+    """Days from order to shipment per order month: lines with both dates,
+    average and longest delay, and the share of lines shipped before they were
+    ordered (a data-quality signal).  All measures combine map-side."""
+    days = F.datediff("shipping_date", "order_date")
+    lines = _dated(fact).where(F.col("shipping_date").isNotNull())
+    return (lines.groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.avg(days).alias("avg_ship_days"),
+                 F.max(days).alias("max_ship_days"),
+                 (F.count(F.when(days < 0, 1)) / F.count(F.lit(1))).alias("early_share"))
+            .orderBy("order_year", "order_month"))
+
+
+SHIPPING_DELAY_BY_MONTH_SQL = f"""WITH {GOLD_CTES}
+SELECT year(order_date)::INTEGER AS order_year, month(order_date)::INTEGER AS order_month,
+       count(*)::BIGINT AS lines, avg(shipping_date - order_date) AS avg_ship_days,
+       max(shipping_date - order_date)::INTEGER AS max_ship_days,
+       count(*) FILTER (WHERE shipping_date < order_date)::DOUBLE / count(*) AS early_share
+FROM fact_sales WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -33,6 +33,7 @@ EXACT = {
     "sales_by_country": (jobs.sales_by_country, analytics.SALES_BY_COUNTRY_SQL),
     "sales_running_total": (jobs.sales_running_total, analytics.SALES_RUNNING_TOTAL_SQL),
     "customer_cohort_retention": (jobs.customer_cohort_retention, analytics.CUSTOMER_COHORT_RETENTION_SQL),
+    "shipping_delay_by_month": (jobs.shipping_delay_by_month, analytics.SHIPPING_DELAY_BY_MONTH_SQL),
     "check_customer_ids": (jobs.check_customer_ids, quality.CHECK_CUSTOMER_IDS_SQL),
     "check_product_ids": (jobs.check_product_ids, quality.CHECK_PRODUCT_IDS_SQL),
     "check_customer_key_spaces": (jobs.check_customer_key_spaces, quality.CHECK_CUSTOMER_KEY_SPACES_SQL),
