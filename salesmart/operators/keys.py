@@ -48,7 +48,7 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
               .orderBy(*ordering).collect())
     step = len(sample) / n_buckets
     cuts = []
-    for i in range(1, n_buckets):
+    for i in range(1, n_buckets if sample else 1):
         row = sample[min(len(sample) - 1, int(i * step))]
         if not cuts or cuts[-1] != row:
             cuts.append(row)
