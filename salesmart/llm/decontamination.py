@@ -130,6 +130,12 @@ def scanner(items: list[tuple[str, str]], window: int):
     return scan
 
 
+def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no window of a test item occurs. Rows without doc_id stay."""
+    found = find_benchmark_text(documents, benchmark).where(F.size("spans") > 0).select("doc_id").distinct()
+    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those inside benchmark windows, and a digest of the items found."""
     found = find_benchmark_text(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -166,6 +166,25 @@ def identify_languages(rows: DataFrame, model: LanguageModel, markup: bool = Fal
         (1.0 / rest).alias("confidence"))
 
 
+def in_known_language(documents: DataFrame) -> DataFrame:
+    """The documents (doc_id, text, lang, source) whose language can be told.
+
+    `lang` is what a document declares and `source` serves as its host. Texts
+    without letters and those that fit no language better than the others
+    together are left out. Rows without doc_id stay.
+    """
+    nothing = F.lit(None).cast("string")
+    rows = documents.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), nothing.alias("suffix"),
+        F.col("source").alias("host"), nothing.alias("domain"))
+    model = train_languages(documents)
+    if not model.languages:
+        return documents
+    found = identify_languages(rows, model)
+    rejected = found.where(~F.col("has_text") | (F.col("confidence") < LEAST_CONFIDENCE)).select(F.col("id").alias("doc_id"))
+    return documents.join(rejected.distinct(), "doc_id", "left_anti").select(documents.columns)
+
+
 def address_parts(url) -> tuple:
     """Suffix, host and domain (the last two labels) of an address."""
     host = F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))

@@ -257,6 +257,19 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
+def keep_one_per_group(documents: DataFrame) -> DataFrame:
+    """The documents without near duplicates: of each group the one with the smallest doc_id stays, once.
+
+    Rows without doc_id stay.
+    """
+    groups = materialize(near_duplicate_groups(documents).where(F.col("doc_id").isNotNull()), "document-groups")
+    removed = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = documents.join(removed, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(documents.columns)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -170,6 +170,13 @@ def redact(text: str, spans: str) -> Column:
             r -> concat(r.out, substring({text}, r.at + 1)))""")
 
 
+def redact_documents(documents: DataFrame) -> DataFrame:
+    """The documents (doc_id, text, n_chars and others) with personal data replaced by its kind."""
+    found = find_personal_data(documents)
+    redacted = found.withColumn("text", F.when(F.size("spans") > 0, redact("text", "spans")).otherwise(F.col("text")))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many of each fixed kind, a digest of these spans, and all spans."""
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
