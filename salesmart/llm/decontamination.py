@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_table
+from salesmart.llm.tables import read_table, without
 
 WINDOW_WORDS = 10
 #: Characters of test items that go into one automaton (about a hundred times as many bytes of memory).
@@ -132,8 +132,8 @@ def scanner(items: list[tuple[str, str]], window: int):
 
 def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no window of a test item occurs. Rows without doc_id stay."""
-    found = find_benchmark_text(documents, benchmark).where(F.size("spans") > 0).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    found = find_benchmark_text(documents, benchmark).where(F.size("spans") > 0)
+    return without(documents, found, "benchmark-hits")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_table
+from salesmart.llm.tables import read_table, without
 from salesmart.sources.storage import materialize
 
 HASH_BITS = 16
@@ -182,7 +182,7 @@ def in_known_language(documents: DataFrame) -> DataFrame:
         return documents
     found = identify_languages(rows, model)
     rejected = found.where(~F.col("has_text") | (F.col("confidence") < LEAST_CONFIDENCE)).select(F.col("id").alias("doc_id"))
-    return documents.join(rejected.distinct(), "doc_id", "left_anti").select(documents.columns)
+    return without(documents, rejected, "rejected-languages")
 
 
 def address_parts(url) -> tuple:

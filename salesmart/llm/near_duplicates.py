@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_table
+from salesmart.llm.tables import id_list, read_table, without
 from salesmart.sources.storage import materialize
 
 SHINGLE_WORDS = 5
@@ -149,13 +149,16 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar; texts hold one document (set, text) per set."""
+    """The pairs (a, b) of sets that are similar; texts (set, text) hold a document of each set."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["set"], pa.array(
-                [shingler.shingles(text).tobytes() for text in batch["text"].to_pylist()], pa.binary())], names=["set", "shingles"])
+            sets = [shingler.shingles(text) for text in batch["text"].to_pylist()]
+            # Another text may share the document's id.
+            own = pa.array([set_id(s) == number for s, number in zip(sets, batch["set"].to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_arrays(
+                [batch["set"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["set", "shingles"]).filter(own)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,7 +166,7 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     for x, y in zip(batch["shingles_a"], batch["shingles_b"])]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = texts.mapInArrow(hashed, "set bigint, shingles binary")
+    sets = materialize(texts.mapInArrow(hashed, "set bigint, shingles binary"), "compared-sets")
     both = pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("shingles_a")), "a").join(
         sets.select(F.col("set").alias("b"), F.col("shingles").alias("shingles_b")), "b")
     return both.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a bigint, b bigint")
@@ -230,7 +233,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     def texts_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("set")).union(pairs.select(F.col("b").alias("set"))).distinct()
-        return texts.join(one_each.join(wanted, "set"), "doc_id").dropDuplicates(["set"]).select("set", "text")
+        return texts.join(id_list(one_each.join(wanted, "set"), "compared-ids"), "doc_id").select("set", "text")
 
     to_hub = shared.where((F.col("set") != F.col("hub.set")) & may_be_similar(
         F.col("size"), F.col("at"), F.col("hub.size"), F.col("hub.at")))
@@ -263,11 +266,10 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     Rows without doc_id stay.
     """
     groups = materialize(near_duplicate_groups(documents).where(F.col("doc_id").isNotNull()), "document-groups")
-    removed = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    kept = without(documents, groups.where(F.col("doc_id") != F.col("component_id")), "near-duplicate-ids")
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = documents.join(removed, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(documents.columns)
+    once = kept.join(id_list(repeated, "repeated-ids"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without(kept, repeated, "repeated-ids").unionByName(once.select(documents.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import broadcast_if_small
+from salesmart.sources.storage import materialize
+
 #: One fold in three is held out of every training set.
 FOLDS, HELD_OUT_FOLD = 3, 1
 
@@ -14,6 +17,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: A list of ids may have so many rows (16 bytes each) to be broadcast; a longer one is joined by shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def id_list(ids: DataFrame, name: str) -> DataFrame:
+    """Ids written once and, if they are few, marked for broadcast, so that texts joined to them need no shuffle."""
+    return broadcast_if_small(materialize(ids, name), BROADCAST_IDS)
+
+
+def without(documents: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """The documents whose doc_id is not among the ids (doc_id)."""
+    return documents.join(id_list(ids.select("doc_id").distinct(), name), "doc_id", "left_anti").select(documents.columns)
+
+
 def held_out(doc_id="doc_id"):
     """Whether a document is held out of training, by a checksum of its id. A NULL id is not."""
     fold = F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
