@@ -26,7 +26,7 @@ from salesmart.sources.storage import materialize
 
 SHINGLE_WORDS = 5
 #: Shingles known to be frequent, at most; they only decide the order, so others may be left out.
-FREQUENT_SHINGLES = 200_000
+FREQUENT_SHINGLES = 1_000_000
 #: Documents whose shingles are counted together before the counts leave a task.
 COUNTED_TOGETHER = 4_000
 
@@ -241,10 +241,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     links = materialize(verify(first_pairs, texts_of(first_pairs)), "similar-pairs")
     grouped = components(links)
 
-    placed = shared.drop("hub").join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "component", F.coalesce("component", "set"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_places = materialize(placed.join(mixed.select("shingle"), "shingle"), "open-shingles")
+    members = id_list(grouped.select(F.col("node").alias("set"), "component"), "set-components")
+    placed = shared.drop("hub").join(members, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    # Shingles whose sets are all in one group already have nothing left to compare.
+    mixed = placed.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
+    open_places = mixed.where("low < high").select("shingle", "set", "size", "at", "component")
     left, right = open_places.alias("l"), open_places.alias("r")
     across = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.set") < F.col("r.set"))
                        & (F.col("l.component") != F.col("r.component"))
