@@ -2,70 +2,33 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Target rows per numbering bucket; each bucket is numbered by one task.
-ROWS_PER_BUCKET = 1_000_000
-#: Sampled keys per bucket used to place the bucket boundaries.
-SAMPLES_PER_BUCKET = 20
+from salesmart.sources.storage import materialize
 
 
-def _sort_struct(values: Sequence[Column]) -> Column:
-    """Struct that orders like the values ascending with NULLs last."""
-    parts = []
-    for i, v in enumerate(values):
-        parts += [v.isNull().alias(f"n{i}"), v.alias(f"v{i}")]
-    return F.struct(*parts)
-
-
-def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
-                  rows_per_bucket: int = ROWS_PER_BUCKET, seed: int = 17) -> DataFrame:
+def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: row numbers 1 to N in the order of ``order_by`` (ascending,
     NULLs last), dense and gap-free.
 
     A global ``row_number`` would pull every row into one task.  Instead the
-    sort keys are sampled once, bucket boundaries are fixed as literals, each
-    row gets the bucket of its key, buckets are counted (one row per bucket),
-    and the running offsets are broadcast; rows are numbered inside their
-    bucket.  The boundaries only change how work is split, never the numbers.
-    Rows that tie on every ``order_by`` column are numbered in an arbitrary
-    order among themselves.
+    rows are written once, dealt to partitions by ranges of the order, and
+    numbered inside each; the number of rows in earlier partitions (one number
+    per partition) is broadcast and added.  ``partitions`` only changes how
+    the work is split, never the numbers.  Rows that tie on every ``order_by``
+    column are numbered in an arbitrary order among themselves.
     """
-    keys = [F.col(k) for k in order_by]
-    ordering = [k.asc_nulls_last() for k in keys]
-    total = df.select(*order_by).count()
-    n_buckets = max(1, math.ceil(total / rows_per_bucket))
-    if n_buckets == 1:
-        w = Window.partitionBy(F.lit(0)).orderBy(*ordering)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-
-    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / total)
-    sample = (df.select(*order_by).sample(False, fraction, seed)
-              .orderBy(*ordering).collect())
-    step = len(sample) / n_buckets
-    cuts = []
-    for i in range(1, n_buckets if sample else 1):
-        row = sample[min(len(sample) - 1, int(i * step))]
-        if not cuts or cuts[-1] != row:
-            cuts.append(row)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    row_key = _sort_struct(keys)
-    bucket = F.lit(0)
-    for cut in cuts:
-        literal = _sort_struct([F.lit(cut[k]).cast(types[k]) for k in order_by])
-        bucket = bucket + F.when(row_key >= literal, 1).otherwise(0)
-    tagged = df.withColumn("__bucket", bucket)
-    offsets = (tagged.groupBy("__bucket").count()
-               .withColumn("__offset", F.coalesce(
-                   F.sum("count").over(Window.orderBy("__bucket")
-                                       .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .drop("count"))
-    w = Window.partitionBy("__bucket").orderBy(*ordering)
-    return (tagged.join(F.broadcast(offsets), "__bucket")
-            .withColumn(name, (F.col("__offset") + F.row_number().over(w)).cast("long"))
-            .drop("__bucket", "__offset"))
+    ordering = [F.col(k).asc_nulls_last() for k in order_by]
+    rows = materialize(df, "unnumbered-rows")
+    dealt = rows.repartitionByRange(*([partitions] if partitions else []), *ordering)
+    ranged = materialize(dealt.withColumn("__range", F.spark_partition_id()), "ranged-rows")
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("__range").count().select(
+        "__range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__offset"))
+    within = Window.partitionBy("__range").orderBy(*ordering)
+    return (ranged.join(F.broadcast(offsets), "__range")
+            .withColumn(name, (F.col("__offset") + F.row_number().over(within)).cast("long"))
+            .drop("__range", "__offset"))

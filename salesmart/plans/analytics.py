@@ -456,7 +456,7 @@ def category_sales_share(fact: DataFrame, products: DataFrame) -> DataFrame:
     per_cat = (per_key.join(cats, "product_key", "left")
                .groupBy("category").agg(F.sum("__s").cast("long").alias("total_sales")))
     grand = F.sum("total_sales").over(Window.partitionBy())
-    return (per_cat.withColumn("share", F.col("total_sales").cast("double") / grand)
+    return (per_cat.withColumn("share", F.try_divide(F.col("total_sales").cast("double"), grand))
             .orderBy(F.col("total_sales").desc_nulls_last(), F.col("category").asc_nulls_last()))
 
 

@@ -235,7 +235,7 @@ def sales_repair_audit(raw_sales: DataFrame) -> DataFrame:
     stacked = ", ".join(f"'{k}', {k}" for k in AUDIT_RULES)
     return (counts.selectExpr("__total", f"stack({len(AUDIT_RULES)}, {stacked}) AS (rule, lines)")
             .select("rule", F.col("lines").cast("long").alias("lines"),
-                    (F.col("lines") / F.col("__total")).alias("share")))
+                    F.try_divide("lines", "__total").alias("share")))
 
 
 # ---------------------------------------------------------------- DuckDB statements

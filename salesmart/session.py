@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from the cluster's ``spark.checkpoint.dir``.  Only when none is named
     (a local run or a test) is a fresh private folder created and registered
-    as the checkpoint directory.
+    as the checkpoint directory; other machines could not read it, so on a
+    cluster this raises ``ValueError``.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -50,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             root = current.rsplit("/", 1)[0]
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="salesmart-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

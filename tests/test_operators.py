@@ -67,7 +67,7 @@ def _global_numbers(df, keys):
                 min_size=1, max_size=120, unique_by=lambda t: t[2]))
 def test_surrogate_key_is_dense_and_ordered_across_buckets(spark, rows):
     df = spark.createDataFrame(rows, "a int, b string, c int")
-    keyed = surrogate_key(df, ["a", "b", "c"], "k", rows_per_bucket=7)
+    keyed = surrogate_key(df, ["a", "b", "c"], "k", partitions=5)
     got = {(r.a, r.b, r.c): r.k for r in keyed.collect()}
     expected = {(r.a, r.b, r.c): r.expected for r in _global_numbers(df, ["a", "b", "c"]).collect()}
     assert got == expected

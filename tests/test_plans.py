@@ -35,10 +35,10 @@ def test_rank_filters_are_cut_before_the_exchange(spark, small):
     assert "WindowGroupLimit" in plan(jobs.silver_customers(spark, small))
 
 
-def test_surrogate_keys_number_by_bucket_not_in_one_partition(spark):
+def test_surrogate_keys_number_by_range_not_in_one_partition(spark):
     from salesmart.operators import surrogate_key
     df = spark.range(200).selectExpr("id % 37 AS a", "id AS b")
-    keyed = surrogate_key(df, ["a", "b"], "k", rows_per_bucket=50)
+    keyed = surrogate_key(df, ["a", "b"], "k", partitions=4)
     p = plan(keyed)
-    assert "hashpartitioning(__bucket" in p
+    assert "hashpartitioning(__range" in p
     assert sorted(r.k for r in keyed.collect()) == list(range(1, 201))
