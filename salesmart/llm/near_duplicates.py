@@ -69,14 +69,38 @@ def set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """Deals a set's shingles to about as many slots and says, a bit each, which slots hold an odd number."""
+    slots = max(64, 1 << len(shingles).bit_length())
+    counts = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """From the parities of two sets: a lower bound of how many shingles only one of them holds.
+
+    Common shingles change both alike, so each bit that differs needs one that is not common.
+    """
+    few, many = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(many) > len(few):
+        many = many[:len(many) // 2] ^ many[len(many) // 2:]
+    return int(np.bitwise_count(few ^ many).sum())
+
+
+def common_needed(size_a: int, size_b: int) -> int:
+    """The fewest common shingles with which 100 * intersection >= 75 * union."""
+    return -(-3 * (size_a + size_b) // 7)
+
+
 def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, size and number of each document's set."""
+    """doc_id, size, number and parities of each document's set."""
     shingler = Shingler()
     for batch in batches:
         sets = [shingler.shingles(text) for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([
             batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())], names=["doc_id", "n_shingles", "set"])
+            pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+            pa.array([parities(s) for s in sets], pa.binary())], names=["doc_id", "n_shingles", "set", "parities"])
 
 
 def count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +162,7 @@ def may_be_similar(size_a: Column, at_a: Column, size_b: Column, at_b: Column) -
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether sorted sets have 100 * intersection >= 75 * union."""
-    need = -(-3 * (len(a) + len(b)) // 7)
+    need = common_needed(len(a), len(b))
     # Suffix filter: around pivots, the sets' counts differ at least by the shingles they do not share.
     cuts = a[len(a) // 4::max(1, len(a) // 4)]
     parts = [np.diff(np.concatenate([[0], np.searchsorted(s, cuts), [len(s)]])) for s in (a, b)]
@@ -148,6 +172,29 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return int((b[place] == a).sum()) >= need
 
 
+def plausible(pairs: DataFrame, summary: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose parities leave room for enough common shingles.
+
+    Parities take a fiftieth of a set's size, so whole sets travel for few pairs that turn out different.
+    """
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select(F.col("b").alias("set"))).distinct()
+    known = summary.join(id_list(wanted, "paired-sets"), "set").groupBy("set").agg(
+        F.first("n_shingles").alias("size"), F.first("parities").alias("parities"))
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = zip(batch["size_a"].to_pylist(), batch["size_b"].to_pylist())
+            bits = zip(batch["parities_a"].to_pylist(), batch["parities_b"].to_pylist())
+            keep = [least_difference(*p) <= sum(n) - 2 * common_needed(*n) for n, p in zip(sizes, bits)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    both = pairs
+    for side in ("a", "b"):
+        both = both.join(known.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"),
+                                      F.col("parities").alias(f"parities_{side}")), side)
+    return materialize(both.mapInArrow(bounded, "a bigint, b bigint"), "plausible-pairs")
+
+
 def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar; texts (set, text) hold a document of each set."""
 
@@ -210,7 +257,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     and no links. A row without doc_id can link others but never names a group.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summary = materialize(texts.mapInArrow(summarise, "doc_id bigint, n_shingles bigint, set bigint"), "shingle-sets")
+    summary = materialize(texts.mapInArrow(summarise, "doc_id bigint, n_shingles bigint, set bigint, parities binary"),
+                          "shingle-sets")
     frequent = (
         texts.select("text").mapInArrow(count_repeated, "shingle bigint, documents bigint")
         .groupBy("shingle").agg(F.sum("documents").alias("documents"))
@@ -238,7 +286,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     to_hub = shared.where((F.col("set") != F.col("hub.set")) & may_be_similar(
         F.col("size"), F.col("at"), F.col("hub.size"), F.col("hub.at")))
     first_pairs = materialize(distinct_pairs(to_hub, "set", "hub.set"), "pairs")
-    links = materialize(verify(first_pairs, texts_of(first_pairs)), "similar-pairs")
+    close = plausible(first_pairs, summary)
+    links = materialize(verify(close, texts_of(close)), "similar-pairs")
     grouped = components(links)
 
     members = id_list(grouped.select(F.col("node").alias("set"), "component"), "set-components")
@@ -250,7 +299,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     across = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.set") < F.col("r.set"))
                        & (F.col("l.component") != F.col("r.component"))
                        & may_be_similar(F.col("l.size"), F.col("l.at"), F.col("r.size"), F.col("r.at")))
-    rest = materialize(distinct_pairs(across, "l.set", "r.set").join(first_pairs, ["a", "b"], "left_anti"), "pairs")
+    new_pairs = materialize(distinct_pairs(across, "l.set", "r.set").join(first_pairs, ["a", "b"], "left_anti"), "pairs")
+    rest = plausible(new_pairs, summary)
     more = materialize(verify(rest, texts_of(rest)), "similar-pairs")
     grouped = components(links.unionByName(more))
 
