@@ -1,28 +1,31 @@
 """Chat training text with a loss mask aligned to tokens.
 
-A conversation is rendered whole and encoded once, with each token's character
-offsets. The sorted spans of the turns and the offsets are then intersected by
+A conversation is rendered whole and encoded once. Tokens are runs of bytes, so
+their lengths add up to their offsets in the text. The sorted spans of the turns and the offsets are then intersected by
 binary search: tokens inside the texts of the trained roles carry loss.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from salesmart.llm.packing import load_encoding
 
 #: A turn is START, role, TEXT, text, END. All three are single tokens, so no token crosses a text's edge.
 START, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
-TOKENIZER_FILE = "byte_bpe_50k.json"
+CONTROL = (START, TEXT, END)
 TRAINED_ROLES = ("assistant",)
+#: Conversations of so many tokens leave a task together.
+TOKENS_TOGETHER = 500_000
 
 FORMATTED_DDL = "conv_id bigint, n_turns bigint, text string, ids array<int>, loss array<boolean>"
 DIGESTS = pa.schema([
@@ -44,12 +47,13 @@ def unescape(text: str) -> str:
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-    """The text of a conversation of (role, text) and the span of each turn's text in it."""
+    """The text of a conversation of (role, text) and the span of each turn's text in it, in UTF-8 bytes."""
     parts, spans, at = [], [], 0
     for role, text in turns:
         head, body = f"{START}{escape(role)}{TEXT}", escape(text)
         parts += [head, body, END]
-        spans.append((at + len(head), at + len(head) + len(body)))
+        start = at + len(head.encode())
+        spans.append((start, start + len(body.encode())))
         at = spans[-1][1] + len(END)
     return "".join(parts), spans
 
@@ -60,19 +64,27 @@ def parse(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(body)) for role, body in turns]
 
 
-def load_tokenizer(folder: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
-    tokenizer.add_special_tokens([START, TEXT, END])
-    return tokenizer
+def token_lengths(encoding: tiktoken.Encoding) -> np.ndarray:
+    """The number of bytes of each id."""
+    lengths = np.zeros(encoding.n_vocab, np.int64)
+    for token in [*encoding.token_byte_values(), *CONTROL]:
+        lengths[encoding.encode_single_token(token)] = len(token)
+    return lengths
 
 
-def loss_mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens (start, end) lie inside one of the sorted, disjoint spans."""
-    if not len(offsets) or not spans:
-        return np.zeros(len(offsets), dtype=bool)
+def loss_mask(ends: np.ndarray, lengths: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which tokens, given by their ends and lengths, lie inside one of the sorted, disjoint spans."""
+    if not len(ends) or not spans:
+        return np.zeros(len(ends), dtype=bool)
     edges = np.array(spans)
-    turn = np.searchsorted(edges[:, 0], offsets[:, 0], side="right") - 1
-    return (turn >= 0) & (offsets[:, 1] <= edges[np.maximum(turn, 0), 1])
+    turn = np.searchsorted(edges[:, 0], ends - lengths, side="right") - 1
+    return (turn >= 0) & (ends <= edges[np.maximum(turn, 0), 1])
+
+
+def lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    """One Arrow list for each array."""
+    edges = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(arrays), kind))
 
 
 def format_conversations(
@@ -87,19 +99,32 @@ def format_conversations(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_folder)
+        encoding = load_encoding(tokenizer_folder, CONTROL)
+        sizes = token_lengths(encoding)
+        done, waiting = [], 0
+
+        def together() -> pa.RecordBatch:
+            conv_ids, counts, texts, ids, masks = zip(*done)
+            return pa.RecordBatch.from_arrays([
+                pa.array(conv_ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(texts, pa.string()),
+                lists(ids, pa.int32()), lists(masks, pa.bool_()),
+            ], names=["conv_id", "n_turns", "text", "ids", "loss"])
+
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         alone = iter(range(1 << 62))
         for (_, conv_id), turns in groupby(rows, key=lambda r: (next(alone) if r[0] is None else None, r[0])):
             turns = [(role, text) for _, role, text in turns]
             text, spans = render(turns)
-            encoded = tokenizer.encode(text, add_special_tokens=False)
+            ids = np.array(encoding.encode(text, allowed_special="all"), np.int32)
             trained = [span for span, (role, _) in zip(spans, turns) if role in trained_roles]
-            mask = loss_mask(np.array(encoded.offsets), trained)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([conv_id], pa.int64()), pa.array([len(turns)], pa.int64()), pa.array([text]),
-                pa.array([encoded.ids], pa.list_(pa.int32())), pa.array([mask.tolist()], pa.list_(pa.bool_())),
-            ], names=["conv_id", "n_turns", "text", "ids", "loss"])
+            lengths = sizes[ids]
+            done.append((conv_id, len(turns), text, ids, loss_mask(lengths.cumsum(), lengths, trained)))
+            waiting += len(ids)
+            if waiting >= TOKENS_TOGETHER:
+                yield together()
+                done, waiting = [], 0
+        if done:
+            yield together()
 
     columns = [
         F.col("conv_id").cast("long").alias("conv_id"), "turn",
@@ -119,16 +144,18 @@ def read_back(formatted: DataFrame, tokenizer_folder: str) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_folder)
+        encoding = load_encoding(tokenizer_folder, CONTROL)
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = []
-            for conv_id, text, ids, loss in zip(*(batch[c].to_pylist() for c in ("conv_id", "text", "ids", "loss"))):
+            for conv_id, text, ids, loss in zip(*(batch[c] for c in ("conv_id", "text", "ids", "loss"))):
+                conv_id, text = conv_id.as_py(), text.as_py()
+                ids, under = ids.values.to_numpy(), loss.values.to_numpy(zero_copy_only=False)
                 turns = parse(text)
                 said = "".join(f"{role}\n{body}\n" for role, body in turns)
-                runs = [[i for i, _ in run] for under, run in groupby(zip(ids, loss), key=lambda x: x[1]) if under]
-                trained = "".join(unescape(tokenizer.decode(run, skip_special_tokens=False)) for run in runs)
+                edges = np.flatnonzero(np.diff(under, prepend=False, append=False)).reshape(-1, 2)
+                trained = "".join(unescape(encoding.decode(ids[start:end].tolist(), errors="strict")) for start, end in edges)
                 rows.append((
                     conv_id, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(trained),
                     hashlib.sha256(trained.encode()).hexdigest(), len(text)))

@@ -85,11 +85,12 @@ def pack_group(sizes: list[int], capacity: int) -> tuple[list[tuple[int, int, in
     return pieces, bins + used
 
 
-def load_encoding(tokenizer_folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary; strings that look like special tokens are ordinary text."""
+def load_encoding(tokenizer_folder: str, control: tuple[str, ...] = ()) -> tiktoken.Encoding:
+    """The byte-level vocabulary, followed by an id for each control string."""
     with open(os.path.join(tokenizer_folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    special = {text: max(ranks.values()) + 1 + k for k, text in enumerate(control)}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pack_documents(

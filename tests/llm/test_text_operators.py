@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from salesmart.llm import (
     chat, decontamination, fingerprints, language, licenses, near_duplicates, packing, personal_data, quality, toxicity,
@@ -67,7 +68,7 @@ def test_benchmark_hits_and_their_offsets(spark, documents, nothing):
 def test_packing_keeps_every_token_once(documents, nothing):
     tokenizers = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(documents, tokenizers, sequence_tokens=64).collect()
-    exact = chat.Tokenizer.from_file(os.path.join(tokenizers, chat.TOKENIZER_FILE))
+    exact = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
     for doc_id, text in {i: t for i, t in TEXTS if i not in (None, 2)}.items():
         pieces = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
         ids = np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist()
@@ -127,6 +128,11 @@ def test_chat_text_round_trip(spark):
     digest = {r.conv_id: r for r in chat.read_back(formatted, tokenizers).collect()}
     assert digest[1].loss_chars == sum(len(t or "") for _, _, role, t in rows[:10] if role == "assistant")
     assert formatted.count() == 3
+    exact = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    exact.add_special_tokens(list(chat.CONTROL))
+    encoded = exact.encode(by_id[1].text, add_special_tokens=False)
+    assert [exact.id_to_token(i) for i in encoded.ids if i >= exact.get_vocab_size(False)] == list(chat.CONTROL) * 10
+    assert len(encoded.ids) == len(by_id[1].ids) == len(by_id[1].loss)
 
 
 def test_classifiers_on_held_out_texts(spark):
