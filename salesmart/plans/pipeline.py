@@ -25,14 +25,25 @@ def _stage_all(frames: dict[str, DataFrame], root: str, layer: str, run_id: str)
     return [stage(df, root, layer, name, run_id) for name, df in frames.items()]
 
 
-def load_bronze(spark: SparkSession, extracts: dict[str, DataFrame], root: str,
-                run_id: str | None = None) -> DataFrame:
+def _written(spark: SparkSession, staged: list[StagedTable]) -> dict[str, DataFrame]:
+    """The staged tables by name, read from this run's files."""
+    return {t.table: spark.read.parquet(t.path) for t in staged}
+
+
+def _published(spark: SparkSession, layer: str) -> dict[str, DataFrame]:
+    return {name: spark.table(f"{layer}.{name}") for name in TABLE_NAMES}
+
+
+def _stage_bronze(extracts: dict[str, DataFrame], root: str, run_id: str) -> list[StagedTable]:
+    frames = {name: conform_schema(extracts[name], BRONZE[name], name) for name in TABLE_NAMES}
+    return _stage_all(frames, root, "bronze", run_id)
+
+
+def load_bronze(spark: SparkSession, extracts: dict[str, DataFrame], root: str) -> DataFrame:
     """Conform the six extracts to their bronze schemas and replace the bronze
     tables.  Text over the length limit fails the load, naming the table."""
     create_layers(spark, root)
-    run_id = run_id or new_run_id()
-    frames = {name: conform_schema(extracts[name], BRONZE[name], name) for name in TABLE_NAMES}
-    staged = _stage_all(frames, root, "bronze", run_id)
+    staged = _stage_bronze(extracts, root, new_run_id())
     publish(spark, staged)
     return summary(spark, staged)
 
@@ -57,73 +68,67 @@ def load_bronze_from_csv(spark: SparkSession, source_dir: str, root: str) -> Dat
 
 
 def load_silver(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                load_ts: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
+                load_ts: dt.datetime | None = None) -> DataFrame:
     """Rebuild the six silver tables from the published bronze tables, with
     one load time on every row; switch to them only after all six are written."""
     create_layers(spark, root)
-    run_id = run_id or new_run_id()
-    raw = {name: spark.table(f"bronze.{name}") for name in TABLE_NAMES}
-    frames = silver.build_silver(raw, as_of, load_ts)
-    staged = _stage_all(frames, root, "silver", run_id)
+    frames = silver.build_silver(_published(spark, "bronze"), as_of, load_ts)
+    staged = _stage_all(frames, root, "silver", new_run_id())
     publish(spark, staged)
     return summary(spark, staged)
 
 
-def build_gold(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-               run_id: str | None = None) -> DataFrame:
-    """Build and store both dimensions, then the fact keyed against the stored
-    dimensions, so that keys are computed once per load; publish all three and
-    the two report views."""
+def _stage_gold(spark: SparkSession, s: dict[str, DataFrame], root: str, run_id: str) -> list[StagedTable]:
+    """Store both dimensions, then the fact keyed against the stored
+    dimensions, so that keys are computed once per load."""
+    dimensions = _stage_all({
+        "dim_customers": star.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        "dim_products": star.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+    }, root, "gold", run_id)
+    stored = _written(spark, dimensions)
+    fact = star.fact_sales(s["crm_sales_details"], stored["dim_products"], stored["dim_customers"])
+    return dimensions + [stage(fact, root, "gold", "fact_sales", run_id)]
+
+
+def build_gold(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build the star schema from the published silver tables; publish its
+    three tables and the two report views."""
     create_layers(spark, root)
-    run_id = run_id or new_run_id()
-    s = {name: spark.table(f"silver.{name}") for name in TABLE_NAMES}
-    dc = stage(star.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
-               root, "gold", "dim_customers", run_id)
-    dp = stage(star.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-               root, "gold", "dim_products", run_id)
-    customers = spark.read.parquet(dc.path)
-    products = spark.read.parquet(dp.path)
-    fs = stage(star.fact_sales(s["crm_sales_details"], products, customers),
-               root, "gold", "fact_sales", run_id)
-    staged = [dc, dp, fs]
+    staged = _stage_gold(spark, _published(spark, "silver"), root, new_run_id())
     publish(spark, staged)
-    publish_report_views(spark, as_of)
+    for name, report in _reports(_written(spark, staged), as_of).items():
+        report.createOrReplaceTempView(name)
     return summary(spark, staged)
 
 
-def publish_report_views(spark: SparkSession, as_of=DEFAULT_AS_OF) -> None:
-    """Expose the gold tables and both reports by name for ad hoc SQL."""
-    fact, dc, dp = (spark.table(f"gold.{t}") for t in ("fact_sales", "dim_customers", "dim_products"))
-    analytics.report_customers(fact, dc, as_of).createOrReplaceTempView("report_customers")
-    analytics.report_products(fact, dp, as_of).createOrReplaceTempView("report_products")
-
-
-def store_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                  run_id: str | None = None) -> DataFrame:
-    """Store both reports as gold tables (layer 'report' in the summary)."""
-    run_id = run_id or new_run_id()
-    fact, dc, dp = (spark.table(f"gold.{t}") for t in ("fact_sales", "dim_customers", "dim_products"))
-    staged = [stage(analytics.report_customers(fact, dc, as_of), root, "gold", "report_customers", run_id),
-              stage(analytics.report_products(fact, dp, as_of), root, "gold", "report_products", run_id)]
-    publish(spark, staged)
-    for t in staged:
-        t.layer = "report"
-    return summary(spark, staged)
+def _reports(gold: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
+    return {
+        "report_customers": analytics.report_customers(gold["fact_sales"], gold["dim_customers"], as_of),
+        "report_products": analytics.report_products(gold["fact_sales"], gold["dim_products"], as_of),
+    }
 
 
 def refresh_warehouse(spark: SparkSession, extracts: dict[str, DataFrame], root: str,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run bronze, silver and gold loads, then store both reports; stop at the
-    first failure.  Returns the combined 17-row summary."""
+    """Load bronze, silver, gold and both reports (layer 'report' in the
+    summary), each from this run's files of the layer before.
+
+    Nothing is published until all 17 tables are written, so a run that fails
+    leaves every published table as it was.  Returns the summary.
+    """
+    create_layers(spark, root)
     run_id = new_run_id()
-    parts = [load_bronze(spark, extracts, root, run_id),
-             load_silver(spark, root, as_of, run_id=run_id),
-             build_gold(spark, root, as_of, run_id=run_id),
-             store_reports(spark, root, as_of, run_id)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bronze = _stage_bronze(extracts, root, run_id)
+    cleansed = _stage_all(silver.build_silver(_written(spark, bronze), as_of, None), root, "silver", run_id)
+    gold = _stage_gold(spark, _written(spark, cleansed), root, run_id)
+    views = _reports(_written(spark, gold), as_of)
+    reports = _stage_all(views, root, "gold", run_id)
+    publish(spark, bronze + cleansed + gold + reports)
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    for t in reports:
+        t.layer = "report"
+    return summary(spark, bronze + cleansed + gold + reports)
 
 
 # ---------------------------------------------------------------- DuckDB statements

@@ -58,15 +58,35 @@ def stage(df: DataFrame, root: str, layer: str, table: str, run_id: str) -> Stag
     return StagedTable(layer, table, path, int(obs.get["rows"]), time.perf_counter() - start)
 
 
+def _point(spark: SparkSession, name: str, path: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
 def publish(spark: SparkSession, staged: list[StagedTable]) -> None:
-    """Point each catalog table at its newly written folder."""
-    for t in staged:
-        name = f"{t.layer}.{t.table}"
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{t.path}'")
-            spark.sql(f"REFRESH TABLE {name}")
-        else:
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{t.path}'")
+    """Point each catalog table at its newly written folder.
+
+    If a switch fails, the tables switched before it go back to their old
+    folders and new names are dropped, then the error is raised.
+    """
+    undo: list[tuple[str, str | None]] = []
+    try:
+        for t in staged:
+            name = f"{t.layer}.{t.table}"
+            if spark.catalog.tableExists(name):
+                described = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'")
+                undo.append((name, described.first()["data_type"]))
+                _point(spark, name, t.path)
+            else:
+                undo.append((name, None))
+                spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{t.path}'")
+    except Exception:
+        for name, old in reversed(undo):
+            if old:
+                _point(spark, name, old)
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+        raise
 
 
 def summary(spark: SparkSession, staged: list[StagedTable]) -> DataFrame:

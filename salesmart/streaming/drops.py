@@ -49,7 +49,9 @@ def read_drop_stream(spark: SparkSession, landing: str, schema: str = DROP_LINE_
 def _read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df if before is None else df.where(F.col("batch") < before)
 

@@ -8,6 +8,7 @@ from conftest import duck
 from salesmart.plans import pipeline
 from salesmart.sources import read_extracts
 from salesmart.sources.extracts import csv_ingest
+from salesmart.sources.storage import StagedTable, publish, stage
 from salesmart.schemas import BRONZE
 
 
@@ -58,6 +59,38 @@ def test_failed_silver_load_on_bad_cost_switches_nothing(spark, small, tmp_path)
     assert spark.table("silver.crm_sales_details").select("dwh_create_date").first()[0] == stamp
 
 
+def published_files(spark):
+    return {(layer, t.name): sorted(spark.table(f"{layer}.{t.name}").inputFiles())
+            for layer in ("bronze", "silver", "gold") for t in spark.catalog.listTables(layer) if not t.isTemporary}
+
+
+@pytest.mark.parametrize("layer", ["silver", "gold"])
+def test_refresh_that_fails_late_changes_no_published_table(spark, small, tmp_path, monkeypatch, layer):
+    root = str(tmp_path / "wh")
+    extracts = read_extracts(spark, small)
+    pipeline.refresh_warehouse(spark, extracts, root)
+    before = published_files(spark)
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(*{"silver": (pipeline.silver, "build_silver"), "gold": (pipeline.star, "fact_sales")}[layer], fail)
+    with pytest.raises(RuntimeError, match="stopped"):
+        pipeline.refresh_warehouse(spark, extracts, root)
+    assert published_files(spark) == before
+
+
+def test_failed_switch_puts_back_the_tables_switched_before(spark, small, tmp_path):
+    root = str(tmp_path / "wh")
+    pipeline.load_bronze(spark, read_extracts(spark, small), root)
+    before = published_files(spark)
+    rows = spark.range(3)
+    staged = [stage(rows, root, "bronze", name, "later") for name in ("erp_loc_a101", "added")]
+    with pytest.raises(Exception):
+        publish(spark, staged + [StagedTable("no_such_layer", "t", staged[0].path, 3, 0.0)])
+    assert published_files(spark) == before
+
+
 def test_csv_ingest_keeps_padding_quoted_empty_and_nulls(spark, tmp_path):
     path = tmp_path / "prd.csv"
     # Made-up product rows in the extract's column order, CRLF endings.
