@@ -106,6 +106,40 @@ def test_license_places_and_changed_notices(spark, documents):
     assert [m.label for m in changed.matches] == ["bsd"] and changed.matches[0].coverage < 1
 
 
+LICENSED = [
+    ("licensed under a Creative Commons Attribution 4.0 International License", {"cc-by"}),
+    ("licensed under a Creative Commons Attribution (CC BY) 4.0 International License", {"cc-by"}),
+    ("licensed under a Creative Commons Attribution 3.0 Unported License", {"cc-by"}),
+    ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", {"cc-by-sa"}),
+    ("licensed under a Creative Commons Attribution-Share Alike 3.0 License", {"cc-by-sa"}),
+    ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", {"cc-by-nc"}),
+    ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", {"cc-by-nc-sa"}),
+    ("licensed under the GNU General Public License version 2", {"gpl"}),
+    ("licensed under the GNU General Public License (GPL) version 3", {"gpl", "gpl-3"}),
+    ("licensed under the GNU Lesser General Public License version 3", {"lgpl"}),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation", {"lgpl"}),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+     "Public License as published by the Free Software Foundation", {"agpl"}),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+     "Public License as published by the Free Software Foundation", {"gpl"}),
+]
+
+
+def test_similar_notices_are_told_apart(spark):
+    rows = spark.createDataFrame(
+        [(k, f"Some words before. This work is {text}. Some words after.") for k, (text, _) in enumerate(LICENSED)],
+        "doc_id int, text string")
+    found = {r.doc_id: {m.label for m in r.matches} for r in licenses.find_notices(rows).collect()}
+    assert found == {k: labels for k, (_, labels) in enumerate(LICENSED)}
+
+
+def test_every_notice_is_found_in_its_own_text(spark):
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(licenses.NOTICES)], "doc_id int, text string")
+    for row in licenses.find_notices(rows).collect():
+        assert licenses.NOTICES[row.doc_id][0] in {m.label for m in row.matches}
+
+
 def test_fingerprints_follow_order_and_edits(spark):
     rows = [(1, BASE), (2, NEAR), (3, " ".join(reversed(WORDS))), (4, None), (5, "again " * 500)]
     marks = fingerprints.add_fingerprint(spark.createDataFrame(rows, "doc_id int, text string"), "text", "marks")
