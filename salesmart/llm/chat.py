@@ -67,7 +67,7 @@ def parse(text: str) -> list[tuple[str, str]]:
 def token_lengths(encoding: tiktoken.Encoding) -> np.ndarray:
     """The number of bytes of each id."""
     lengths = np.zeros(encoding.n_vocab, np.int64)
-    for token in [*encoding.token_byte_values(), *CONTROL]:
+    for token in [*encoding.token_byte_values(), *encoding.special_tokens_set]:
         lengths[encoding.encode_single_token(token)] = len(token)
     return lengths
 

@@ -10,6 +10,7 @@ A group is bounded by its tokens, so memory does not depend on the input.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ from salesmart.llm.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 GROUP_TOKENS = 4_000_000
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, VOCABULARY_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -86,10 +87,13 @@ def pack_group(sizes: list[int], capacity: int) -> tuple[list[tuple[int, int, in
 
 
 def load_encoding(tokenizer_folder: str, control: tuple[str, ...] = ()) -> tiktoken.Encoding:
-    """The byte-level vocabulary, followed by an id for each control string."""
+    """The byte-level vocabulary with its added tokens, followed by an id for each control string."""
     with open(os.path.join(tokenizer_folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    special = {text: max(ranks.values()) + 1 + k for k, text in enumerate(control)}
+    with open(os.path.join(tokenizer_folder, VOCABULARY_FILE), encoding="utf-8") as vocabulary:
+        special = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    first = max(*ranks.values(), *special.values()) + 1
+    special |= {text: first + k for k, text in enumerate(control)}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
@@ -102,6 +106,7 @@ def pack_documents(
     """Tokenise documents (doc_id, text) and pack them into sequences of `sequence_tokens`.
 
     A document is its token ids and an end-of-document id; NULL text is empty.
+    The vocabulary's added tokens are single ids wherever a text holds them.
     Returns one row per piece: doc_id, start and length in the document's ids,
     doc_tokens, sequence_id, offset in the sequence and the ids as
     little-endian unsigned 32-bit numbers. Pieces fill a sequence without gaps
@@ -137,7 +142,7 @@ def pack_documents(
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode_ordinary(text.as_py())
+                ids = encoding.encode(text.as_py(), allowed_special="all")
                 ids.append(END_OF_DOCUMENT)
                 doc_ids.append(doc_id)
                 encoded.append(np.array(ids, dtype="<u4"))

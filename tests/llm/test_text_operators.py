@@ -80,6 +80,18 @@ def test_packing_keeps_every_token_once(documents, nothing):
     assert packing.pack_documents(nothing, tokenizers).count() == 0
 
 
+def test_added_tokens_of_the_vocabulary_are_single_ids(spark):
+    """Made-up texts that hold the vocabulary's own added token."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    exact = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    texts = ["a<|endoftext|>b", "<|endoftext|><|endoftext|> c <|endoftext", "  <|endoftext|>  "]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), tokenizers).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {
+        k: exact.encode(text, add_special_tokens=False).ids + [packing.END_OF_DOCUMENT] for k, text in enumerate(texts)}
+    controls = packing.load_encoding(tokenizers, chat.CONTROL)
+    assert len({controls.encode_single_token(t) for t in (*chat.CONTROL, "<|endoftext|>")}) == 4
+
+
 def test_personal_data_spans_and_redaction(documents):
     found = {r.doc_id: r for r in personal_data.find_personal_data(documents.select("doc_id", "text")).withColumn(
         "clean", personal_data.redact("text", "spans")).collect()}
