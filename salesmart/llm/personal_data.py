@@ -30,8 +30,10 @@ PATTERNS = {
 #: What a text must contain for a pattern to be tried.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
-#: Values that lexical patterns can introduce: words with a digit.
-VALUE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: Values that lexical patterns can introduce: words with a digit, together with the groups of digits
+#: that follow, and words put together like addresses, with '@', '_' or a dot before a letter.
+VALUE = (r"(?<!\S)(?:[^\s0-9]*+[0-9]++(?:(?:[ .-]|\)[ -]?| \()[0-9]++(?!\w))*+\S*+"
+         r"|[^\s@_.]*+(?:[@_]|\.(?=[A-Za-z]))\S*+)")
 QUOTES = "\"'.,;:!?()[]{}<>"
 #: Rounds of scoring, and what a pattern needs to mark new values.
 SCORING_ROUNDS = 3
@@ -58,7 +60,7 @@ def is_valid(kind: Column, value: Column) -> Column:
 
 def matches_of(kind: str, pattern: str, hint: str) -> Column:
     """All matches of a pattern in `text`: kind, value, the length of the text since the match before, and its end."""
-    tried = F.col("text").rlike("[0-9@]") & F.contains(F.col("text"), F.lit(hint))
+    tried = F.col("text").rlike("[0-9@_.]" if kind == OTHER else "[0-9@]") & F.contains(F.col("text"), F.lit(hint))
     found = F.filter(F.zip_with(
         F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1),
         lambda value, gap: F.struct(
@@ -69,7 +71,7 @@ def matches_of(kind: str, pattern: str, hint: str) -> Column:
 
 
 def located_values(texts: DataFrame) -> DataFrame:
-    """Where known kinds and words with a digit stand in texts (key, text): key, kind, value, context, start, end.
+    """Where known kinds and values of the form VALUE stand in texts (key, text): key, kind, value, context, start, end.
 
     A match's place is the running sum of what lies before it, so a text with
     many matches takes time in proportion to them. Rows with equal keys count once.
@@ -91,7 +93,7 @@ def located_values(texts: DataFrame) -> DataFrame:
 def with_patterns(values: DataFrame) -> DataFrame:
     """Add to located values the two words before them, and whether they overlap a known kind.
 
-    Words with a digit lose the quotes and punctuation around them.
+    Values of no known kind lose the quotes and punctuation around them.
     """
     words = F.filter(F.split(F.lower("context"), r"\s+"), lambda w: w != "")
     trimmed = values.withColumn("core", F.when(F.col("kind") == OTHER, F.btrim("value", F.lit(QUOTES))).otherwise(F.col("value")))

@@ -138,6 +138,17 @@ LICENSED = [
 ]
 
 
+def test_addresses_without_digits_reveal_grouped_numbers_and_names(spark):
+    """Made-up lines: addresses of letters only teach the context of a spaced number and of a user name."""
+    names = ["ann", "bob", "cleo", "dan", "eve", "finn", "gus", "hal", "ida"]
+    texts = [f"Please write to {name}.smith@mail.example today" for name in names] + [
+        "Please write to 602 555 1234 today", "Please write to jane_doe today", "They had 12 or 13 of them"]
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans] for r in personal_data.find_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert found[0] == [("email", "ann.smith@mail.example")]
+    assert [found[k] for k in (9, 10, 11)] == [[("other", "602 555 1234")], [("other", "jane_doe")], []]
+
+
 def test_similar_notices_are_told_apart(spark):
     rows = spark.createDataFrame(
         [(k, f"Some words before. This work is {text}. Some words after.") for k, (text, _) in enumerate(LICENSED)],
