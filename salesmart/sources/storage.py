@@ -95,9 +95,10 @@ def summary(spark: SparkSession, staged: list[StagedTable]) -> DataFrame:
     return spark.createDataFrame(rows, LOAD_SUMMARY)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and
-    return a scan of it.
+    return a scan of it.  With ``partition_by``, filters on those columns read
+    only the folders of their values.
 
     Used for dimensions that several parts of one job read: their surrogate
     keys are computed once, the lineage is cut (a lost executor re-reads the
@@ -107,8 +108,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     from salesmart.session import checkpoint_root
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/materialized/{new_run_id()}-{name}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def full_refresh(df: DataFrame, root: str, layer: str, table: str) -> StagedTable:
