@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.packing import load_encoding
+from salesmart.llm.packing import Encoder, load_encoding
 
 #: A turn is START, role, TEXT, text, END. All three are single tokens, so no token crosses a text's edge.
 START, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -99,8 +99,8 @@ def format_conversations(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_folder, CONTROL)
-        sizes = token_lengths(encoding)
+        encoder = Encoder(tokenizer_folder, CONTROL)
+        sizes = token_lengths(encoder.fast)
         done, waiting = [], 0
 
         def together() -> pa.RecordBatch:
@@ -115,7 +115,7 @@ def format_conversations(
         for (_, conv_id), turns in groupby(rows, key=lambda r: (next(alone) if r[0] is None else None, r[0])):
             turns = [(role, text) for _, role, text in turns]
             text, spans = render(turns)
-            ids = np.array(encoding.encode(text, allowed_special="all"), np.int32)
+            ids = np.array(encoder.encode(text), np.int32)
             trained = [span for span, (role, _) in zip(spans, turns) if role in trained_roles]
             lengths = sizes[ids]
             done.append((conv_id, len(turns), text, ids, loss_mask(lengths.cumsum(), lengths, trained)))

@@ -13,6 +13,7 @@ import base64
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from salesmart.llm.tables import read_table
 
@@ -97,6 +99,30 @@ def load_encoding(tokenizer_folder: str, control: tuple[str, ...] = ()) -> tikto
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of any text; the vocabulary's added tokens and the control strings are single ids.
+
+    The fast encoder gives up on hundreds of thousands of white-space characters
+    in a row. Such texts go to a slower one with the same vocabulary.
+    """
+
+    def __init__(self, tokenizer_folder: str, control: tuple[str, ...] = ()):
+        self.fast = load_encoding(tokenizer_folder, control)
+        self.vocabulary, self.control = os.path.join(tokenizer_folder, VOCABULARY_FILE), control
+
+    @cached_property
+    def steady(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self.vocabulary)
+        tokenizer.add_special_tokens(list(self.control))
+        return tokenizer
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            return self.steady.encode(text, add_special_tokens=False).ids
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_folder: str,
@@ -114,7 +140,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_folder)
+        encoder = Encoder(tokenizer_folder)
         next_sequence = TaskContext.get().partitionId() << 32
         doc_ids: list[int | None] = []
         encoded: list[np.ndarray] = []
@@ -142,7 +168,7 @@ def pack_documents(
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode(text.as_py(), allowed_special="all")
+                ids = encoder.encode(text.as_py())
                 ids.append(END_OF_DOCUMENT)
                 doc_ids.append(doc_id)
                 encoded.append(np.array(ids, dtype="<u4"))

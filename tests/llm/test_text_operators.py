@@ -1,5 +1,6 @@
 """Operators on text, on small rows that hold NULLs, empty texts, repeats and clashing column names."""
 
+import hashlib
 import os
 import re
 import zlib
@@ -224,6 +225,44 @@ def test_language_from_text_and_hints(spark):
     assert kept == set(range(60)) | {102}
 
 
+# Made-up languages: each has letters of its own order.
+TONGUES = {"aa": "the rain and their hearth", "bb": "que los nidos de una casa", "cc": "und ich wollte zwölf"}
+
+
+def tongue_texts(lang, texts):
+    words = TONGUES[lang].split()
+    return [" ".join(words[(j * (k + 2) + k) % len(words)] for j in range(40)) for k in range(texts)]
+
+
+def test_rare_languages_are_known_and_foreign_texts_rejected(spark):
+    texts = [(lang, text) for lang, n in (("aa", 3000), ("bb", 12)) for text in tongue_texts(lang, n)]
+    rows = [(k, text, lang, "s") for k, (lang, text) in enumerate(texts)]
+    foreign = [(10_000 + k, text, None, "s") for k, text in enumerate(tongue_texts("cc", 20))]
+    documents = spark.createDataFrame(rows + foreign, "doc_id int, text string, lang string, source string")
+    assert language.train_languages(documents, rows=100).languages == ["aa", "bb"]
+    kept = {r.doc_id for r in language.in_known_language(documents).collect()}
+    assert kept == set(range(len(rows)))
+
+
+def test_broken_pages_take_linear_time():
+    for start in ("<script ", "<!-- ", "<b ", "<style>"):
+        assert language.visible_text("seen" + start * 300_000).strip() == "seen"
+    assert language.visible_text("1 < 2 <b>yes</b><script>no</SCRIPT >so").split() == ["1", "<", "2", "yes", "so"]
+
+
+def test_long_runs_are_encoded_like_the_reference_vocabulary(spark):
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    exact = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    texts = [f"a{run * 2_000_000}b" for run in " \nx"]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), tokenizers).collect()
+    for k, text in enumerate(texts):
+        pieces = b"".join(bytes(r.ids) for r in sorted((r for r in rows if r.doc_id == k), key=lambda r: r.start))
+        assert np.frombuffer(pieces, "<u4").tolist() == exact.encode(text, add_special_tokens=False).ids + [1]
+    turns = spark.createDataFrame([(k, 0, "assistant", text) for k, text in enumerate(texts)], "conv_id int, turn int, role string, text string")
+    read = chat.read_back(chat.format_conversations(turns, tokenizers), tokenizers).collect()
+    assert {r.conv_id: r.loss_sha256 for r in read} == {k: hashlib.sha256(text.encode()).hexdigest() for k, text in enumerate(texts)}
+
+
 def test_held_out_fold(spark):
     from salesmart.llm.tables import held_out
     rows = spark.range(50).select(F.col("id").alias("doc_id"), held_out("id").alias("out")).collect()
