@@ -7,15 +7,16 @@ needs from the raw tables (silver, then gold) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import DEFAULT_AS_OF
-from salesmart.plans import analytics, approx, incremental, learn, pipeline, quality, silver, star
+from salesmart.plans import analytics, approx, incremental, increments, learn, pipeline, quality, silver, star
 from salesmart.session import checkpoint_root
 from salesmart.sources import read_extract, read_extracts
-from salesmart.sources.storage import materialize
+from salesmart.sources.storage import materialize, released
 
 
 #: Large extracts that are spread over all cores when delivered as too few
@@ -293,16 +294,42 @@ def _drops(spark, folder):
     return warehouse(spark, folder).raw("extract_files")
 
 
+def _with_drops(spark, folder, job, load):
+    """The job's own warehouse for this delivery: loaded fully on the first run, then only its new drop files."""
+    root = warehouse_root(spark, f"{job}-{hashlib.sha256(folder.encode()).hexdigest()[:16]}")
+    if not released(spark, root):
+        load(root)
+    increments.take_in_drops(spark, root, _drops(spark, folder))
+    return root
+
+
+def _load_bronze_at(spark, folder):
+    return lambda root: pipeline.load_bronze(spark, read_extracts(spark, folder), root)
+
+
+def _load_silver_at(spark, folder, as_of=DEFAULT_AS_OF):
+    def load(root):
+        pipeline.load_bronze(spark, read_extracts(spark, folder), root)
+        pipeline.load_silver(spark, root, as_of)
+    return load
+
+
 def ingest_sales_drops(spark, folder):
-    return incremental.ingest_sales_drops(_drops(spark, folder))
+    """Add the sales drop files not loaded yet to bronze; returns the lines of all accepted files."""
+    root = _with_drops(spark, folder, "ingest", _load_bronze_at(spark, folder))
+    return increments.stored(spark, root, "bronze.sales_drop_lines").drop("resent", "order_month")
 
 
 def ingest_customer_drops(spark, folder):
-    return incremental.ingest_customer_drops(_drops(spark, folder))
+    """Add the customer drop files not loaded yet to bronze; returns the lines of all accepted files."""
+    root = _with_drops(spark, folder, "ingest", _load_bronze_at(spark, folder))
+    return increments.stored(spark, root, "bronze.customer_drop_lines")
 
 
 def drop_file_validation(spark, folder):
-    return incremental.drop_file_validation(_drops(spark, folder))
+    """Judge the drop files not loaded yet and put the lines of rejected ones in quarantine; returns all verdicts."""
+    root = _with_drops(spark, folder, "ingest", _load_bronze_at(spark, folder))
+    return increments.stored(spark, root, "bronze.drop_files")
 
 
 def kept_sales_drop_lines(spark, folder):
@@ -310,15 +337,21 @@ def kept_sales_drop_lines(spark, folder):
 
 
 def append_sales_drops(spark, folder, as_of=DEFAULT_AS_OF):
-    w = warehouse(spark, folder, as_of)
-    kept = incremental.kept_sales_drop_lines(_drops(spark, folder))
-    return incremental.append_sales_drops(w.fact_sales(), kept, w.dim_products(), w.dim_customers())
+    """Append the drop files not in the stored sales fact yet; returns the fact."""
+    def load(root):
+        pipeline.refresh_warehouse(spark, read_extracts(spark, folder), root, as_of)
+    return increments.append_to_fact(spark, _with_drops(spark, folder, "append", load))
 
 
 def upsert_customer_drops(spark, folder):
-    w = warehouse(spark, folder)
-    changes = incremental.cleansed_customer_changes(_drops(spark, folder))
-    return incremental.upsert_customer_drops(w.silver_customers(), changes)
+    """Merge the customer drop files not merged yet into stored silver customers; returns them."""
+    return increments.merge_customers(spark, _with_drops(spark, folder, "merge", _load_silver_at(spark, folder)))
+
+
+def apply_daily_drops(spark, folder, through=None, as_of=DEFAULT_AS_OF):
+    """Take all days not finished yet into silver, gold and the reports; returns the log of all days."""
+    root = _with_drops(spark, folder, "daily", _load_silver_at(spark, folder, as_of))
+    return increments.apply_days(spark, root, through, as_of)
 
 
 def customer_change_history(spark, folder):
@@ -352,10 +385,10 @@ def monthly_sales_forecast(spark, folder, horizon=3):
 
 # ---------------------------------------------------------------- loads
 
-def warehouse_root(spark) -> str:
+def warehouse_root(spark, name="warehouse") -> str:
     """Where the loads store tables: a folder under the cluster's shared
     checkpoint directory."""
-    return f"{checkpoint_root(spark)}/warehouse"
+    return f"{checkpoint_root(spark)}/{name}"
 
 
 def load_bronze(spark, folder):

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import DEFAULT_AS_OF
 from salesmart.plans import analytics, silver, star
-from salesmart.schemas import BRONZE, TABLE_NAMES
+from salesmart.schemas import BRONZE, INCREMENT_TABLES, SILVER, TABLE_NAMES
 from salesmart.sources.extracts import conform_schema, csv_ingest
 from salesmart.sources.storage import (
-    StagedTable, create_layers, new_run_id, publish, stage, summary,
+    StagedTable, create_layers, new_run_id, publish, read_folders, released, stage, summary,
 )
 
 
@@ -27,11 +27,13 @@ def _stage_all(frames: dict[str, DataFrame], root: str, layer: str, run_id: str)
 
 def _written(spark: SparkSession, staged: list[StagedTable]) -> dict[str, DataFrame]:
     """The staged tables by name, read from this run's files."""
-    return {t.table: spark.read.parquet(t.path) for t in staged}
+    return {t.table: read_folders(spark, [t.path]) for t in staged}
 
 
-def _published(spark: SparkSession, layer: str) -> dict[str, DataFrame]:
-    return {name: spark.table(f"{layer}.{name}") for name in TABLE_NAMES}
+def _published(spark: SparkSession, root: str, layer: str, increments: bool = True) -> dict[str, DataFrame]:
+    """A layer's released tables by name; without ``increments``, as the last full load wrote them."""
+    folders = released(spark, root)
+    return {name: read_folders(spark, folders[f"{layer}.{name}"][:None if increments else 1]) for name in TABLE_NAMES}
 
 
 def _stage_bronze(extracts: dict[str, DataFrame], root: str, run_id: str) -> list[StagedTable]:
@@ -44,7 +46,7 @@ def load_bronze(spark: SparkSession, extracts: dict[str, DataFrame], root: str)
     tables.  Text over the length limit fails the load, naming the table."""
     create_layers(spark, root)
     staged = _stage_bronze(extracts, root, new_run_id())
-    publish(spark, staged)
+    publish(spark, staged, cleared=INCREMENT_TABLES["bronze"])
     return summary(spark, staged)
 
 
@@ -69,15 +71,22 @@ def load_bronze_from_csv(spark: SparkSession, source_dir: str, root: str) -> Dat
 
 def load_silver(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                 load_ts: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the six silver tables from the published bronze tables, with
-    one load time on every row; switch to them only after all six are written."""
+    """Rebuild the six silver tables from the last full load of bronze, with
+    one load time on every row; switch to them only after all six are written.
+
+    Rows of drop files reach silver through :mod:`salesmart.plans.increments`."""
     create_layers(spark, root)
-    frames = silver.build_silver(_published(spark, "bronze"), as_of, load_ts)
-    staged = _stage_all(frames, root, "silver", new_run_id())
-    publish(spark, staged)
+    frames = silver.build_silver(_published(spark, root, "bronze", increments=False), as_of, load_ts)
+    staged = _stage_silver(frames, root, new_run_id())
+    publish(spark, staged, cleared=INCREMENT_TABLES["silver"])
     return summary(spark, staged)
 
 
+def _stage_silver(frames: dict[str, DataFrame], root: str, run_id: str) -> list[StagedTable]:
+    """Write silver tables as declared; wrong columns or texts that are too long fail, naming the table."""
+    return _stage_all({name: conform_schema(df, SILVER[name], name) for name, df in frames.items()}, root, "silver", run_id)
+
+
 def _stage_gold(spark: SparkSession, s: dict[str, DataFrame], root: str, run_id: str) -> list[StagedTable]:
     """Store both dimensions, then the fact keyed against the stored
     dimensions, so that keys are computed once per load."""
@@ -94,8 +103,8 @@ def build_gold(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame
     """Build the star schema from the published silver tables; publish its
     three tables and the two report views."""
     create_layers(spark, root)
-    staged = _stage_gold(spark, _published(spark, "silver"), root, new_run_id())
-    publish(spark, staged)
+    staged = _stage_gold(spark, _published(spark, root, "silver"), root, new_run_id())
+    publish(spark, staged, cleared=INCREMENT_TABLES["gold"])
     for name, report in _reports(_written(spark, staged), as_of).items():
         report.createOrReplaceTempView(name)
     return summary(spark, staged)
@@ -108,6 +117,17 @@ def _reports(gold: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
     }
 
 
+def stage_gold_and_reports(spark: SparkSession, cleansed: dict[str, DataFrame], root: str, run_id: str,
+                           as_of) -> tuple[list[StagedTable], list[StagedTable]]:
+    """Write the star schema and both reports from the six silver tables."""
+    gold = _stage_gold(spark, cleansed, root, run_id)
+    views = _reports(_written(spark, gold), as_of)
+    reports = _stage_all(views, root, "gold", run_id)
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return gold, reports
+
+
 def refresh_warehouse(spark: SparkSession, extracts: dict[str, DataFrame], root: str,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     """Load bronze, silver, gold and both reports (layer 'report' in the
@@ -119,13 +139,9 @@ def refresh_warehouse(spark: SparkSession, extracts: dict[str, DataFrame], root:
     create_layers(spark, root)
     run_id = new_run_id()
     bronze = _stage_bronze(extracts, root, run_id)
-    cleansed = _stage_all(silver.build_silver(_written(spark, bronze), as_of, None), root, "silver", run_id)
-    gold = _stage_gold(spark, _written(spark, cleansed), root, run_id)
-    views = _reports(_written(spark, gold), as_of)
-    reports = _stage_all(views, root, "gold", run_id)
-    publish(spark, bronze + cleansed + gold + reports)
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
+    cleansed = _stage_silver(silver.build_silver(_written(spark, bronze), as_of, None), root, run_id)
+    gold, reports = stage_gold_and_reports(spark, _written(spark, cleansed), root, run_id, as_of)
+    publish(spark, bronze + cleansed + gold + reports, cleared=sum(INCREMENT_TABLES.values(), ()))
     for t in reports:
         t.layer = "report"
     return summary(spark, bronze + cleansed + gold + reports)

@@ -6,20 +6,31 @@ new folder ``<root>/<layer>/<table>/run=<id>``; only when every table of the
 step has been written are the catalog tables pointed at the new folders.  A
 failed or stopped run therefore leaves the published tables as they were, and
 a rerun simply writes another run folder.
+
+The catalog is switched table by table. What counts is the release record that
+is written after the last switch, in one piece: if a process ends between two
+switches, the next load first points all names back to the last full release.
+
+A table may also grow: its release then lists several folders, and its name
+becomes a view of them. One record can add rows to one table, replace another
+and note in a third what was loaded, all or nothing.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import LOAD_SUMMARY
 
 LAYERS = ("bronze", "silver", "gold")
+RELEASE = "run string, name string, paths array<string>"
 
 
 @dataclass
@@ -33,16 +44,38 @@ class StagedTable:
 
 def new_run_id() -> str:
     """Identifier of one load run, unique and sortable by time."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    now = time.time_ns()
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def create_layers(spark: SparkSession, root: str, layers=LAYERS) -> None:
-    """Create the layer namespaces if missing, stored under ``root``."""
+    """Create the layer namespaces if missing, stored under ``root``, and point
+    their tables to the last full release of this root."""
     for layer in layers:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root.rstrip('/')}/{layer}'")
+    for name, paths in released(spark, root).items():
+        if name.split(".")[0] in layers and _folders(spark, name) != paths:
+            _name_folders(spark, name, paths)
+
+
+def released(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Folders of every released table of ``root``, by ``layer.table``."""
+    try:
+        records = spark.read.schema(RELEASE).option("recursiveFileLookup", True).parquet(f"{root.rstrip('/')}/releases")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = records.groupBy("name").agg(F.max_by("paths", "run").alias("paths"))
+    return {row.name: row.paths for row in latest.collect() if row.paths}
 
 
-def stage(df: DataFrame, root: str, layer: str, table: str, run_id: str) -> StagedTable:
+def read_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A stored table from its run folders."""
+    return spark.read.option("basePath", paths[0].rsplit("/run=", 1)[0]).parquet(*paths).drop("run")
+
+
+def stage(df: DataFrame, root: str, layer: str, table: str, run_id: str, *partition_by: str) -> StagedTable:
     """Write ``df`` as Parquet into this run's folder for ``layer.table``.
 
     The row count is observed during the write itself, so the data is not read
@@ -52,41 +85,78 @@ def stage(df: DataFrame, root: str, layer: str, table: str, run_id: str) -> Stag
     obs = Observation(f"{layer}.{table}.{run_id}")
     start = time.perf_counter()
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(
+            path, partitionBy=list(partition_by) or None)
     except Exception as exc:
         raise RuntimeError(f"load of {layer}.{table} failed: {exc}") from exc
     return StagedTable(layer, table, path, int(obs.get["rows"]), time.perf_counter() - start)
 
 
-def _point(spark: SparkSession, name: str, path: str) -> None:
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {name}")
-
-
-def publish(spark: SparkSession, staged: list[StagedTable]) -> None:
-    """Point each catalog table at its newly written folder.
+def _folders(spark: SparkSession, name: str) -> list[str]:
+    """The folders that the catalog has for a table, none if it doesn't exist."""
+    if not spark.catalog.tableExists(name):
+        return []
+    described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE FORMATTED {name}").collect()}
+    found = re.findall("parquet.`([^`]+)`", described["View Text"]) if "View Text" in described else [described["Location"]]
+    return [re.sub("^file:/+", "/", path) for path in found]
+
+
+def _name_folders(spark: SparkSession, name: str, paths: list[str]) -> None:
+    """Let ``name`` mean the rows of these folders: a table of one, a view of several."""
+    if not paths:
+        _drop_name(spark, name)
+        return
+    is_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+    if len(paths) > 1:
+        if not is_view:
+            _drop_name(spark, name)
+        columns = ", ".join(f"`{c}`" for c in read_folders(spark, paths).columns)
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+        return
+    if is_view:
+        _drop_name(spark, name)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{paths[0]}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{paths[0]}'")
+
+
+def _drop_name(spark: SparkSession, name: str) -> None:
+    """Take a name out of the catalog; the files stay."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP {'VIEW' if spark.catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
+
+
+def publish(spark: SparkSession, staged: list[StagedTable], added: list[StagedTable] = (),
+            cleared: tuple[str, ...] = ()) -> None:
+    """Replace the rows of the ``staged`` tables by the newly written ones, add
+    those of ``added`` tables to what is released, and take back ``cleared``
+    tables (``layer.table``).
 
     If a switch fails, the tables switched before it go back to their old
     folders and new names are dropped, then the error is raised.
     """
-    undo: list[tuple[str, str | None]] = []
+    root = (staged or added)[0].path.rsplit("/", 3)[0]
+    before = released(spark, root) if added or cleared else {}
+    new = {f"{t.layer}.{t.table}": [t.path] for t in staged}
+    for t in added:
+        name = f"{t.layer}.{t.table}"
+        new[name] = new.get(name, before.get(name, [])) + [t.path]
+    new |= {name: [] for name in cleared if name in before}
+    undo: list[tuple[str, list[str]]] = []
     try:
-        for t in staged:
-            name = f"{t.layer}.{t.table}"
-            if spark.catalog.tableExists(name):
-                described = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'")
-                undo.append((name, described.first()["data_type"]))
-                _point(spark, name, t.path)
-            else:
-                undo.append((name, None))
-                spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{t.path}'")
+        for name, paths in new.items():
+            undo.append((name, _folders(spark, name)))
+            _name_folders(spark, name, paths)
     except Exception:
         for name, old in reversed(undo):
-            if old:
-                _point(spark, name, old)
-            else:
-                spark.sql(f"DROP TABLE IF EXISTS {name}")
+            _name_folders(spark, name, old)
         raise
+    run = new_run_id()
+    record = spark.createDataFrame([(run, name, paths) for name, paths in new.items()], RELEASE)
+    record.coalesce(1).write.parquet(f"{root}/releases/{run}")
 
 
 def summary(spark: SparkSession, staged: list[StagedTable]) -> DataFrame:
