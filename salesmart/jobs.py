@@ -13,10 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import DEFAULT_AS_OF
-from salesmart.plans import analytics, approx, incremental, increments, learn, pipeline, quality, silver, star
+from salesmart.plans import analytics, approx, declare, incremental, increments, learn, pipeline, quality, silver, star
 from salesmart.session import checkpoint_root
 from salesmart.sources import read_extract, read_extracts
 from salesmart.sources.storage import materialize, released
+from salesmart.streaming import monthly_sales, sales_drop_lines, start_sales_drop_stream
 
 
 #: Large extracts that are spread over all cores when delivered as too few
@@ -294,9 +295,14 @@ def _drops(spark, folder):
     return warehouse(spark, folder).raw("extract_files")
 
 
+def _delivery_root(spark, folder, job):
+    """Where a job keeps its own warehouse for a delivery."""
+    return warehouse_root(spark, f"{job}-{hashlib.sha256(folder.encode()).hexdigest()[:16]}")
+
+
 def _with_drops(spark, folder, job, load):
     """The job's own warehouse for this delivery: loaded fully on the first run, then only its new drop files."""
-    root = warehouse_root(spark, f"{job}-{hashlib.sha256(folder.encode()).hexdigest()[:16]}")
+    root = _delivery_root(spark, folder, job)
     if not released(spark, root):
         load(root)
     increments.take_in_drops(spark, root, _drops(spark, folder))
@@ -354,6 +360,27 @@ def apply_daily_drops(spark, folder, through=None, as_of=DEFAULT_AS_OF):
     return increments.apply_days(spark, root, through, as_of)
 
 
+def _run_stream(spark, folder, job, products=None, customers=None):
+    """Let the stream take in what arrived since the job's last run, from a checkpoint that stays with the delivery."""
+    root = _delivery_root(spark, folder, job)
+    if not released(spark, root):
+        pipeline.load_bronze(spark, read_extracts(spark, folder), root)
+    landing = f"{folder.rstrip('/')}/extract_files*.parquet"
+    start_sales_drop_stream(spark, landing, root, f"{root}/checkpoint", products, customers).awaitTermination()
+    return root
+
+
+def stream_sales_drops(spark, folder):
+    """Stream the sales drop lines into bronze; returns all lines taken in, without re-sent ones."""
+    return sales_drop_lines(spark, _run_stream(spark, folder, "stream"))
+
+
+def stream_monthly_sales(spark, folder, as_of=DEFAULT_AS_OF):
+    """Stream the sales drop lines and update monthly totals with every batch; returns the totals."""
+    products, customers = warehouse(spark, folder, as_of).dimensions()
+    return monthly_sales(spark, _run_stream(spark, folder, "stream-monthly", products, customers))
+
+
 def customer_change_history(spark, folder):
     w = warehouse(spark, folder)
     changes = incremental.cleansed_customer_changes(_drops(spark, folder))
@@ -391,6 +418,12 @@ def warehouse_root(spark, name="warehouse") -> str:
     return f"{checkpoint_root(spark)}/{name}"
 
 
+def declare_tables(spark, folder, as_of=DEFAULT_AS_OF):
+    """Declare the twelve bronze and silver tables; returns how the delivery's columns fit them."""
+    declare.declare_tables(spark, _delivery_root(spark, folder, "declared"))
+    return declare.extracts_fit(read_extracts(spark, folder), as_of)
+
+
 def load_bronze(spark, folder):
     return pipeline.load_bronze(spark, read_extracts(spark, folder), warehouse_root(spark))
 

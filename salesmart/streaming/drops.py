@@ -1,38 +1,27 @@
 """Streaming ingest of sales drop files, exactly once across restarts.
 
-Drop lines land as Parquet files (``file_name, line_no, line``), each drop
-file whole inside one landed file, landed in order of file date.  A file
-stream reads them; every micro-batch goes through :class:`SalesDropBatchWriter`:
-
-1. parse and validate the batch's files, rejecting a file with a bad line;
-2. drop lines whose typed values already came in an earlier file: earlier in
-   this batch, or in any earlier batch (an anti-join on the values against the
-   lines already written, NULLs equal);
-3. write the kept lines to ``<root>/lines/batch=<id>``, replacing that folder;
-4. optionally, key the kept lines against the dimensions and write monthly
-   partial totals and the month's distinct customers to
-   ``<root>/monthly/batch=<id>`` and ``<root>/month_customers/batch=<id>``.
-
-Spark's checkpoint replays a micro-batch with the same id and the same input
-after a failure, and every write of a batch replaces that batch's own folder,
-so a line is stored once however often the batch runs.  Results are read back
-by :func:`sales_drop_lines` and :func:`monthly_sales`.
+Drop lines land as Parquet files (``file_name, line_no, line``), each drop file
+whole inside one landed file, in order of file date.  Every micro-batch goes
+through :func:`salesmart.plans.increments.take_in_drops`, which skips files it
+already knows: a batch that Spark replays after a failure adds nothing.  Lines
+re-sent in a later file are found among stored lines of the same order months.
+
+With dimensions, each batch also adds monthly totals of its lines.  The totals
+are released together with a note of the folders they cover, and a batch reads
+only folders that no total covers yet, so its cost does not grow with history.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 
-from salesmart.plans.incremental import SALES_COLUMNS, without_resent
-from salesmart.plans.silver import silver_sales
-from salesmart.plans.star import fact_sales
-from salesmart.sources.drops import SALES_DROPS, accepted_lines
+from salesmart.plans.incremental import KEPT_SALES_DROP_LINES_SQL, SALES_COLUMNS
+from salesmart.plans.increments import stored, take_in_drops
+from salesmart.plans.silver import SILVER_SALES_SQL, silver_sales
+from salesmart.plans.star import GOLD_CTES, fact_sales
+from salesmart.sources.storage import create_layers, new_run_id, publish, read_folders, released, stage
 
 DROP_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -46,54 +35,37 @@ def read_drop_stream(spark: SparkSession, landing: str, schema: str = DROP_LINE_
     return reader.parquet(landing)
 
 
-def _read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return df if before is None else df.where(F.col("batch") < before)
-
-
 class SalesDropBatchWriter:
-    """``foreachBatch`` handler that stores kept sales drop lines (and, given
-    dimensions, monthly partial totals) idempotently per batch id."""
+    """``foreachBatch`` handler that adds the batch's sales files to the
+    warehouse at ``root`` and, given dimensions, their monthly totals."""
 
-    def __init__(self, root: str, products: DataFrame | None = None,
-                 customers: DataFrame | None = None):
+    def __init__(self, root: str, products: DataFrame | None = None, customers: DataFrame | None = None):
         self.root = root.rstrip("/")
         self.products, self.customers = products, customers
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.select("file_name", "line_no", "line").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            kept = without_resent(accepted_lines(batch, SALES_DROPS), SALES_COLUMNS)
-            earlier = (None if batch_id == 0
-                       else _read_batches(spark, f"{self.root}/lines", before=batch_id))
-            if earlier is not None:
-                same = reduce(lambda a, b: a & b,
-                              [kept[c].eqNullSafe(earlier[c]) for c in SALES_COLUMNS])
-                kept = kept.join(earlier.select(*SALES_COLUMNS), same, "left_anti")
-            out = f"{self.root}/lines/batch={batch_id}"
-            kept.write.mode("overwrite").parquet(out)
-            if self.products is not None and self.customers is not None:
-                self._write_monthly(spark.read.parquet(out), batch_id)
-        finally:
-            batch.unpersist()
-
-    def _write_monthly(self, kept: DataFrame, batch_id: int) -> None:
-        keyed = fact_sales(silver_sales(kept.select(*SALES_COLUMNS)), self.products, self.customers)
-        dated = keyed.where(F.col("order_date").isNotNull()).select(
-            F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"),
-            "sales_amount", "quantity", "customer_key")
-        (dated.groupBy("order_year", "order_month")
-         .agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
-         .write.mode("overwrite").parquet(f"{self.root}/monthly/batch={batch_id}"))
-        (dated.where(F.col("customer_key").isNotNull())
-         .select("order_year", "order_month", "customer_key").distinct()
-         .write.mode("overwrite").parquet(f"{self.root}/month_customers/batch={batch_id}"))
+        sales = batch.where(F.col("file_name").startswith("crm/sales_details/"))
+        take_in_drops(spark, self.root, sales, keep_resent=False)
+        if self.products is not None and self.customers is not None:
+            self.add_monthly_totals(spark)
+
+    def add_monthly_totals(self, spark: SparkSession) -> None:
+        done = {row.folder for row in stored(spark, self.root, "gold.drop_month_folders").collect()}
+        new = [path for path in released(spark, self.root).get("bronze.sales_drop_lines", []) if path not in done]
+        if not new:
+            return
+        lines = read_folders(spark, new).where("NOT resent").select(SALES_COLUMNS)
+        keyed = fact_sales(silver_sales(lines), self.products, self.customers).where(F.col("order_date").isNotNull())
+        dated = keyed.select(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"),
+                             "sales_amount", "quantity", "customer_key")
+        totals = dated.groupBy("order_year", "order_month").agg(
+            F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+        customers = dated.where(F.col("customer_key").isNotNull()).select("order_year", "order_month", "customer_key").distinct()
+        folders = spark.createDataFrame([(path,) for path in new], "folder string")
+        run_id = new_run_id()
+        publish(spark, [], [stage(rows, self.root, "gold", table, run_id) for table, rows in (
+            ("drop_month_totals", totals), ("drop_month_customers", customers), ("drop_month_folders", folders))])
 
 
 def start_sales_drop_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
@@ -103,6 +75,7 @@ def start_sales_drop_stream(spark: SparkSession, landing: str, root: str, checkp
     """Start the ingest stream; with ``available_now`` it processes what has
     landed and stops.  Rerunning with the same ``checkpoint`` resumes after the
     last committed batch."""
+    create_layers(spark, root)
     writer = (read_drop_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
               .writeStream.foreachBatch(SalesDropBatchWriter(root, products, customers))
               .option("checkpointLocation", checkpoint))
@@ -111,31 +84,33 @@ def start_sales_drop_stream(spark: SparkSession, landing: str, root: str, checkp
 
 
 def sales_drop_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every kept drop line written so far."""
-    lines = _read_batches(spark, f"{root.rstrip('/')}/lines")
-    cols = ["file_name", "line_no", *SALES_COLUMNS]
-    if lines is None:
-        return spark.createDataFrame([], accepted_lines(
-            spark.createDataFrame([], DROP_LINE_SCHEMA), SALES_DROPS).schema).select(*cols)
-    return lines.select(*cols)
+    """Every drop line taken in so far that no earlier file had."""
+    return stored(spark, root, "bronze.sales_drop_lines").where("NOT resent").select("file_name", "line_no", *SALES_COLUMNS)
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly totals over all drop lines kept so far, from the batch partials."""
-    root = root.rstrip("/")
-    sums = _read_batches(spark, f"{root}/monthly")
-    pairs = _read_batches(spark, f"{root}/month_customers")
-    if sums is None:
-        return spark.createDataFrame(
-            [], "order_year int, order_month int, total_sales bigint, total_customers bigint, "
-                "total_quantity bigint")
+    """Monthly totals over all drop lines taken in so far, from the totals of the batches."""
+    sums, pairs = (stored(spark, root, f"gold.{name}") for name in ("drop_month_totals", "drop_month_customers"))
     totals = sums.groupBy("order_year", "order_month").agg(
-        F.sum("total_sales").cast("long").alias("total_sales"),
-        F.sum("total_quantity").cast("long").alias("total_quantity"))
-    customers = pairs.groupBy("order_year", "order_month").agg(
-        F.countDistinct("customer_key").alias("total_customers"))
+        F.sum("total_sales").cast("long").alias("total_sales"), F.sum("total_quantity").cast("long").alias("total_quantity"))
+    customers = pairs.groupBy("order_year", "order_month").agg(F.countDistinct("customer_key").alias("total_customers"))
     return (totals.join(customers, ["order_year", "order_month"], "left")
             .select("order_year", "order_month", "total_sales",
-                    F.coalesce("total_customers", F.lit(0)).cast("long").alias("total_customers"),
-                    "total_quantity")
+                    F.coalesce("total_customers", F.lit(0)).cast("long").alias("total_customers"), "total_quantity")
             .orderBy("order_year", "order_month"))
+
+
+STREAM_SALES_DROPS_SQL = KEPT_SALES_DROP_LINES_SQL
+
+STREAM_MONTHLY_SALES_SQL = f"""WITH {GOLD_CTES},
+kept AS ({KEPT_SALES_DROP_LINES_SQL}),
+ks AS ({SILVER_SALES_SQL.replace('FROM crm_sales_details', 'FROM kept')}),
+f AS (SELECT s.sls_order_dt AS order_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity,
+             c.customer_key
+      FROM ks s LEFT JOIN dim_products p ON s.sls_prd_key = p.product_number
+      LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id)
+SELECT year(order_date)::INTEGER AS order_year, month(order_date)::INTEGER AS order_month,
+       sum(sales_amount)::BIGINT AS total_sales, count(DISTINCT customer_key)::BIGINT AS total_customers,
+       sum(quantity)::BIGINT AS total_quantity
+FROM f WHERE order_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""

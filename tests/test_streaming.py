@@ -3,10 +3,12 @@ restart, and a replayed micro-batch stores nothing twice."""
 
 from pyspark.sql import functions as F
 
+from conftest import assert_matches_sql
 from salesmart import jobs
 from salesmart.plans import analytics, incremental
 from salesmart.sources.drops import file_date
 from salesmart.sources.extracts import read_extract
+from salesmart.streaming import drops as streaming
 from salesmart.streaming import (
     SalesDropBatchWriter, monthly_sales, sales_drop_lines, start_sales_drop_stream,
 )
@@ -55,3 +57,10 @@ def test_replayed_batch_is_stored_once(spark, small, tmp_path):
     assert sales_drop_lines(spark, out).count() == first
     writer(batch, 1)
     assert sales_drop_lines(spark, out).count() == first
+
+
+def test_stream_jobs_resume_and_match_sql(spark, small):
+    for job, sql in ((jobs.stream_sales_drops, streaming.STREAM_SALES_DROPS_SQL),
+                     (jobs.stream_monthly_sales, streaming.STREAM_MONTHLY_SALES_SQL)):
+        for _ in range(2):
+            assert_matches_sql(job(spark, small), small, sql)
