@@ -13,7 +13,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import DEFAULT_AS_OF
-from salesmart.plans import analytics, approx, declare, incremental, increments, learn, pipeline, quality, silver, star
+from salesmart.plans import (
+    analytics, approx, baskets, declare, incremental, increments, learn, pipeline, quality, reconcile, silver, star,
+)
 from salesmart.session import checkpoint_root
 from salesmart.sources import read_extract, read_extracts
 from salesmart.sources.storage import released
@@ -408,6 +410,27 @@ def monthly_sales_forecast(spark, folder, horizon=3):
     return learn.monthly_sales_forecast(w.fact_sales(), w.dim_products(), horizon)
 
 
+def customer_reorder_scores(spark, folder, cutoff="2024-07-01"):
+    return learn.customer_reorder_scores(warehouse(spark, folder).fact_sales(), cutoff)
+
+
+def products_bought_together(spark, folder, n=5):
+    w = warehouse(spark, folder)
+    return baskets.products_bought_together(w.fact_sales(), w.dim_products(), n)
+
+
+# ---------------------------------------------------------------- reconciliation
+
+def reconcile_sources(spark, folder, as_of=DEFAULT_AS_OF):
+    w = warehouse(spark, folder, as_of)
+    return reconcile.reconcile_sources(w.silver_customers(), w.silver_demographics(), w.silver_locations())
+
+
+def reconcile_sales_layers(spark, folder):
+    w = warehouse(spark, folder)
+    return reconcile.reconcile_sales_layers(w.raw("crm_sales_details"), w.silver_sales(), w.fact_sales())
+
+
 # ---------------------------------------------------------------- loads
 
 def warehouse_root(spark, name="warehouse") -> str:
