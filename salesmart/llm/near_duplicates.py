@@ -27,6 +27,8 @@ from salesmart.sources.storage import materialize
 SHINGLE_WORDS = 5
 #: Shingles known to be frequent, at most; they only decide the order, so others may be left out.
 FREQUENT_SHINGLES = 1_000_000
+#: Bands of sizes are this fraction of a size wide; below this size each has a band of its own.
+SIZE_BANDS = 14
 #: Documents whose shingles are counted together before the counts leave a task.
 COUNTED_TOGETHER = 4_000
 
@@ -160,6 +162,23 @@ def may_be_similar(size_a: Column, at_a: Column, size_b: Column, at_b: Column) -
     return (4 * F.least(size_a, size_b) >= 3 * F.greatest(size_a, size_b)) & (7 * most >= 3 * (size_a + size_b))
 
 
+def with_size_bands(places: DataFrame) -> DataFrame:
+    """Repeat each place of a shingle (size, at) for the sizes that a similar set can have, as `bands`.
+
+    A place names its own band of sizes together with each band in its reach.
+    Two sets share such a pair only if each is in the other's reach, so sets
+    with a common sentence late in their order never meet.
+    """
+    def band(size) -> Column:
+        return F.floor(F.log(size) / np.log1p(1 / SIZE_BANDS)).cast("int")
+
+    largest = F.floor((4 * F.col("size") - 7 * F.col("at")) / 3)
+    smallest = F.ceil(3 * F.col("size") / 4)
+    reached = places.where(largest >= smallest).withColumn("own", band(F.col("size"))).withColumn(
+        "other", F.explode(F.sequence(band(smallest), band(largest))))
+    return reached.withColumn("bands", F.struct(F.least("own", "other"), F.greatest("own", "other"))).drop("own", "other")
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether sorted sets have 100 * intersection >= 75 * union."""
     need = common_needed(len(a), len(b))
@@ -295,8 +314,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Shingles whose sets are all in one group already have nothing left to compare.
     mixed = placed.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
     open_places = mixed.where("low < high").select("shingle", "set", "size", "at", "component")
-    left, right = open_places.alias("l"), open_places.alias("r")
-    across = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.set") < F.col("r.set"))
+    sized = with_size_bands(open_places)
+    left, right = sized.alias("l"), sized.alias("r")
+    across = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.bands") == F.col("r.bands"))
+                       & (F.col("l.set") < F.col("r.set"))
                        & (F.col("l.component") != F.col("r.component"))
                        & may_be_similar(F.col("l.size"), F.col("l.at"), F.col("r.size"), F.col("r.at")))
     new_pairs = materialize(distinct_pairs(across, "l.set", "r.set").join(first_pairs, ["a", "b"], "left_anti"), "pairs")

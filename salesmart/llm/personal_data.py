@@ -39,6 +39,8 @@ QUOTES = "\"'.,;:!?()[]{}<>"
 SCORING_ROUNDS = 3
 LEAST_CONFIDENCE, LEAST_SEEDS = 0.6, 3
 
+#: A text is redacted in pieces of so many code points and groups of so many spans.
+PIECE_CHARS, SPANS_TOGETHER = 64, 256
 SPANS_DDL = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -133,10 +135,10 @@ def confident_patterns(values: DataFrame) -> DataFrame:
         (F.col("confidence") >= LEAST_CONFIDENCE) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
+def find_personal_data(documents: DataFrame, name: str = "spans") -> DataFrame:
     """Find personal data in documents (doc_id, text, and any columns to keep).
 
-    Returns the documents with NULL texts as '' and `spans` of (kind, start,
+    Returns the documents with NULL texts as '' and, as column `name`, spans of (kind, start,
     end): the fixed kinds by kind and start, then values found through lexical
     patterns as kind 'other'. Offsets are code points, ends exclusive. Rows with
     equal id and text get equal results.
@@ -156,26 +158,41 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     kept = [F.coalesce("text", F.lit("")).alias("text") if c == "text" else F.col(c) for c in documents.columns]
     return documents.select(*kept, key.alias("__key")).join(
         per_text.select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "__key", "left").select(
-        *documents.columns, F.coalesce("__spans", F.expr(f"CAST(array() AS {SPANS_DDL})")).alias("spans"))
+        *documents.columns, F.coalesce("__spans", F.expr(f"CAST(array() AS {SPANS_DDL})")).alias(name))
 
 
-def redact(text: str, spans: str) -> Column:
-    """The text with every span replaced by its kind in brackets; of overlapping spans the first and longest names it."""
-    return F.expr(f"""
+def redact(rows: DataFrame, text: str, spans: str) -> DataFrame:
+    """Replace every span of a text column by its kind in brackets; of overlapping spans the first and longest names it.
+
+    Texts are cut into short pieces and spans handled in groups, so a text with
+    very many spans takes time in proportion to them.
+    """
+    others = [F.col(c) for c in rows.columns if c != text]
+    kept = "substring(array_join(slice(__pieces, {0} div {2} + 1, ({1} - 1) div {2} - {0} div {2} + 1), ''), {0} % {2} + 1, {1} - {0})"
+    cut = rows.select(
+        *others, text, F.length(text).alias("__length"),
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0)).alias("__pieces"),
+        F.expr(f"""array_sort({spans}, (a, b) -> CASE WHEN a.start < b.start OR a.start = b.start AND a.end > b.end THEN -1
+                                                      WHEN a.start = b.start AND a.end = b.end THEN 0 ELSE 1 END)""").alias("__sorted"))
+    replaced = F.expr(f"""
         aggregate(
-            array_sort({spans}, (a, b) -> CASE WHEN a.start < b.start OR a.start = b.start AND a.end > b.end THEN -1
-                                               WHEN a.start = b.start AND a.end = b.end THEN 0 ELSE 1 END),
+            transform(sequence(0, (size(__sorted) - 1) div {SPANS_TOGETHER}), k -> slice(__sorted, k * {SPANS_TOGETHER} + 1, {SPANS_TOGETHER})),
             named_struct('at', 0, 'out', ''),
-            (r, s) -> CASE WHEN s.start >= r.at THEN named_struct(
-                    'at', s.end, 'out', concat(r.out, substring({text}, r.at + 1, s.start - r.at), '[', s.kind, ']'))
-                ELSE named_struct('at', greatest(r.at, s.end), 'out', r.out) END,
-            r -> concat(r.out, substring({text}, r.at + 1)))""")
+            (done, together) -> aggregate(together, named_struct('at', done.at, 'out', ''),
+                (r, s) -> CASE WHEN s.start >= r.at
+                    THEN named_struct('at', s.end, 'out', concat(r.out, {kept.format('r.at', 's.start', PIECE_CHARS)}, '[', s.kind, ']'))
+                    ELSE named_struct('at', greatest(r.at, s.end), 'out', r.out) END,
+                r -> named_struct('at', r.at, 'out', concat(done.out, r.out))),
+            r -> concat(r.out, {kept.format('r.at', '__length', PIECE_CHARS)}))""")
+    return cut.select(*others, F.when(F.size("__sorted") > 0, replaced).otherwise(F.col(text)).alias(text))
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:
-    """The documents (doc_id, text, n_chars and others) with personal data replaced by its kind."""
-    found = find_personal_data(documents)
-    redacted = found.withColumn("text", F.when(F.size("spans") > 0, redact("text", "spans")).otherwise(F.col("text")))
+    """The documents (doc_id, text, n_chars and others) with personal data replaced by its kind.
+
+    NULL texts become empty; repeated rows are all kept.
+    """
+    redacted = redact(find_personal_data(documents, "__spans_found"), "text", "__spans_found")
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
 
 

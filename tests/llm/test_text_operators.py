@@ -94,8 +94,8 @@ def test_added_tokens_of_the_vocabulary_are_single_ids(spark):
 
 
 def test_personal_data_spans_and_redaction(documents):
-    found = {r.doc_id: r for r in personal_data.find_personal_data(documents.select("doc_id", "text")).withColumn(
-        "clean", personal_data.redact("text", "spans")).collect()}
+    found = {r.doc_id: r for r in personal_data.redact(
+        personal_data.find_personal_data(documents.select("doc_id", "text")).withColumn("clean", F.col("text")), "clean", "spans").collect()}
     assert [(s.kind, TEXTS[8][1][s.start:s.end]) for s in found[7].spans] == [
         ("email", "a.b@mail.example"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (602) 555-1234")]
     assert found[7].clean == "Mail [email] or [phone], card [card], host [ip] not 10.0.0.256"
@@ -225,6 +225,39 @@ def test_language_from_text_and_hints(spark):
     assert kept == set(range(60)) | {102}
 
 
+def test_many_spans_are_redacted_like_plain_replacement(spark):
+    # Made-up addresses between letters of two UTF-16 units; overlapping spans come from a card inside an address.
+    texts = ["𝄞 a1@b.cc " * 30_000, "x" * 130 + " u@v.w", "10.0.0.1", "4111111111111111@x.y z", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").selectExpr(
+        "*", "0L AS n_chars", "'clash' AS spans", "'clash' AS kind")
+    found = {r.doc_id: r for r in personal_data.redact_documents(rows.unionByName(rows.where("doc_id = 2"))).collect()}
+    assert [found[k].text for k in range(6)] == [
+        "𝄞 [email] " * 30_000, "x" * 130 + " [email]", "[ip]", "[email] z", "", ""]
+    assert all(r.n_chars == len(r.text) and r.spans == "clash" for r in found.values())
+
+
+def test_near_duplicates_of_random_sizes_match_brute_force(spark):
+    chance = np.random.default_rng(8)
+    texts = []
+    for k in range(160):  # made-up texts around a common sentence, cut and changed at random
+        words = [f"c{j}" for j in range(int(chance.integers(4, 40)))] + [f"t{k // 4}.{j}" for j in range(int(chance.integers(0, 12)))]
+        if chance.random() < 0.5:
+            words[int(chance.integers(len(words)))] = f"u{k}"
+        texts.append((k, " ".join(words)))
+    sets = []
+    for _, text in texts:
+        words = text.split()
+        sets.append({tuple(words[j:j + 5]) for j in range(max(1, len(words) - 4))})
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    documents = spark.createDataFrame(texts, "doc_id int, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents).collect()} == dict(enumerate(group))
+
+
 # Made-up languages: each has letters of its own order.
 TONGUES = {"aa": "the rain and their hearth", "bb": "que los nidos de una casa", "cc": "und ich wollte zwölf"}
 
