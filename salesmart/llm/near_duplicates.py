@@ -30,7 +30,7 @@ FREQUENT_SHINGLES = 1_000_000
 #: Bands of sizes are this fraction of a size wide; below this size each has a band of its own.
 SIZE_BANDS = 14
 #: Documents whose shingles are counted together before the counts leave a task.
-COUNTED_TOGETHER = 4_000
+COUNTED_TOGETHER = 2_000
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 RANDOM = np.random.default_rng(5)
@@ -98,11 +98,16 @@ def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, size, number and parities of each document's set."""
     shingler = Shingler()
     for batch in batches:
-        sets = [shingler.shingles(text) for text in batch["text"].to_pylist()]
+        sizes, numbers, bits = [], [], []
+        # Texts are taken out of the batch one at a time, and only the summary of a set stays in memory.
+        for text in batch["text"]:
+            shingles = shingler.shingles(text.as_py())
+            sizes.append(len(shingles))
+            numbers.append(set_id(shingles) if len(shingles) else None)
+            bits.append(parities(shingles))
         yield pa.RecordBatch.from_arrays([
-            batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-            pa.array([parities(s) for s in sets], pa.binary())], names=["doc_id", "n_shingles", "set", "parities"])
+            batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(numbers, pa.int64()), pa.array(bits, pa.binary()),
+        ], names=["doc_id", "n_shingles", "set", "parities"])
 
 
 def count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +122,8 @@ def count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             [pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "documents"])
 
     for batch in batches:
-        for text in batch["text"].to_pylist():
-            waiting.append(shingler.shingles(text))
+        for text in batch["text"]:
+            waiting.append(shingler.shingles(text.as_py()))
             if len(waiting) == COUNTED_TOGETHER:
                 yield counted()
     if waiting:
@@ -134,8 +139,8 @@ def prefixes(frequent: np.ndarray):
         shingler, seen = Shingler(), set()
         for batch in batches:
             sets, sizes, firsts = [], [], []
-            for text in batch["text"].to_pylist():
-                shingles = shingler.shingles(text)
+            for text in batch["text"]:
+                shingles = shingler.shingles(text.as_py())
                 number = set_id(shingles)
                 if not len(shingles) or number in seen:
                     continue
