@@ -40,5 +40,8 @@ def test_surrogate_keys_number_by_range_not_in_one_partition(spark):
     df = spark.range(200).selectExpr("id % 37 AS a", "id AS b")
     keyed = surrogate_key(df, ["a", "b"], "k", partitions=4)
     p = plan(keyed)
-    assert "hashpartitioning(__range" in p
+    # The rows were numbered where they were written, in four files; reading them needs no exchange or window.
+    assert "Exchange" not in p and "Window" not in p
+    assert len(keyed.inputFiles()) == 4
+    assert [(r.a, r.b) for r in sorted(keyed.collect(), key=lambda r: r.k)] == sorted((k % 37, k) for k in range(200))
     assert sorted(r.k for r in keyed.collect()) == list(range(1, 201))
