@@ -97,7 +97,11 @@ def _folders(spark: SparkSession, name: str) -> list[str]:
     if not spark.catalog.tableExists(name):
         return []
     described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE FORMATTED {name}").collect()}
-    found = re.findall("parquet.`([^`]+)`", described["View Text"]) if "View Text" in described else [described["Location"]]
+    if "View Text" in described:
+        folder, runs = re.search(r"parquet.`([^`]+)/\{([^`]+)\}`", described["View Text"]).groups()
+        found = [f"{folder}/{run}" for run in runs.split(",")]
+    else:
+        found = [described["Location"]]
     return [re.sub("^file:/+", "/", path) for path in found]
 
 
@@ -110,9 +114,11 @@ def _name_folders(spark: SparkSession, name: str, paths: list[str]) -> None:
     if len(paths) > 1:
         if not is_view:
             _drop_name(spark, name)
-        columns = ", ".join(f"`{c}`" for c in read_folders(spark, paths).columns)
-        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+        # One scan with one pattern for all folders, so a long history makes no longer plan.
+        folder = paths[0].rsplit("/", 1)[0]
+        runs = ",".join(path.rsplit("/", 1)[1] for path in paths)
+        columns = ", ".join(f"`{c}`" for c in read_folders(spark, paths[-1:]).columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{folder}/{{{runs}}}` WITH (basePath = '{folder}')")
         return
     if is_view:
         _drop_name(spark, name)
