@@ -24,6 +24,8 @@ from salesmart.sources.storage import materialize
 HASH_BITS = 16
 #: Documents to learn a language's n-gram model from, at most, and the fewest for a language to be known.
 TRAINING_ROWS, LEAST_ROWS = 1_000, 10
+#: A language's sample is drawn in so many parts first.
+SAMPLE_PARTS = 32
 #: Every trigram counts as seen so many times more than it was.
 UNSEEN = 0.1
 #: A text is in no known language if its n-grams are so far on the way from the usual ones to random ones.
@@ -83,12 +85,13 @@ def train_languages(documents: DataFrame, rows: int = TRAINING_ROWS, least_rows:
     Each language is learnt from a sample of its own of at most `rows` texts,
     so a rare one is known as well as a common one, however large the table is.
     """
-    first = Window.partitionBy("language").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", F.lower("lang").alias("language")).withColumn("place", F.row_number().over(first))
-        .where(F.col("place") <= rows).drop("place")
-    )
+    chosen = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.lower("lang").alias("language"), F.xxhash64("doc_id").alias("order"))
+    # The first of each part, then the first of those: one task never sees more than the parts' samples of a language.
+    for group in (["language", F.pmod("order", F.lit(SAMPLE_PARTS))], ["language"]):
+        first = Window.partitionBy(*group).orderBy("order", "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(first)).where(F.col("place") <= rows).drop("place")
+    chosen = chosen.drop("order")
     sample = documents.select("doc_id", "text").join(id_list(chosen, "language-sample"), "doc_id").select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
