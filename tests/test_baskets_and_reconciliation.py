@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
@@ -58,6 +59,16 @@ def test_later_orders_change_no_score_but_the_outcome(spark):
     assert again and lapsed and min(again) > max(lapsed)
 
 
+def test_scores_in_a_session_that_counted_rows_while_writing(spark):
+    rows = [(f"{c}-{k}", c, dt.date(2023, 1, 1) + dt.timedelta(30 * k), 10) for c in range(40) for k in range(6 + c % 13)]
+    fact = spark.createDataFrame(rows, "order_number string, customer_key long, order_date date, sales_amount int")
+    seen = Observation("written rows")
+    fact.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert seen.get["rows"] == len(rows)
+    scores = learn.customer_reorder_scores(fact).collect()
+    assert len(scores) == 40 and all(0 <= r.score <= 1 for r in scores)
+
+
 def test_scores_tell_reordering_customers_apart(spark, medium):
     rows = jobs.customer_reorder_scores(spark, medium).toPandas()
     assert rows["score"].between(0, 1).all() and rows["customer_key"].is_unique
