@@ -1,7 +1,10 @@
 """Physical plans: no Python in the hot path, filters and columns pushed to
 the scan, rank filters cut before the exchange."""
 
+import datetime as dt
+
 from salesmart import jobs
+from salesmart.plans import analytics, increments
 
 
 def plan(df):
@@ -45,3 +48,24 @@ def test_surrogate_keys_number_by_range_not_in_one_partition(spark):
     assert len(keyed.inputFiles()) == 4
     assert [(r.a, r.b) for r in sorted(keyed.collect(), key=lambda r: r.k)] == sorted((k % 37, k) for k in range(200))
     assert sorted(r.k for r in keyed.collect()) == list(range(1, 201))
+
+
+FACT = "order_number string, product_key long, customer_key long, order_date date, sales_amount int, quantity int"
+
+
+def fact_rows(spark):
+    day = dt.date(2024, 1, 31)
+    return spark.createDataFrame([
+        ("a", 1, 1, day, 10, 1), ("a", 1, 2, day, 10, 1), ("b", None, 1, day, 5, 1), ("b", None, None, day, 5, 1),
+        ("c", 2, None, dt.date(2024, 3, 1), 7, 0)], FACT)
+
+
+def test_resent_lines_are_found_without_moving_all_lines(spark):
+    # Made-up drop lines: the second file repeats one line of the first.
+    values = ("SO1", "P", 1, 20250101, None, None, 5, 1, 5)
+    rows = [(f"crm/sales_details/2025-01-0{day}/drop.csv", n, *values[:2], customer, *values[3:], 202501)
+            for day, n, customer in ((1, 2, 1), (1, 3, 1), (2, 2, 1), (2, 3, 2))]
+    lines = spark.createDataFrame(rows, increments.STARTS["bronze.sales_drop_lines"].replace("resent boolean, ", ""))
+    marked = increments.mark_resent(lines, increments.stored(spark, "/nowhere", "bronze.sales_drop_lines"))
+    assert "Exchange hashpartitioning" not in plan(marked) and "SortAggregate" not in plan(marked)
+    assert sorted((r.file_name[-15:-9], r.line_no) for r in marked.where("resent").collect()) == [(rows[2][0][-15:-9], 2)]
