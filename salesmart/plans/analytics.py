@@ -9,7 +9,9 @@ query in DuckDB SQL over the raw extracts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart import DEFAULT_AS_OF
@@ -18,12 +20,27 @@ from salesmart.functions import (
     cost_band, customer_segment, product_segment, recency_day_part, recency_months,
 )
 from salesmart.plans.star import GOLD_CTES, gold_ctes
+from salesmart.sources.storage import materialize
 
 
 def _dated(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("order_date").isNotNull())
 
 
+def _grouped(lines: DataFrame, keys: list[str], measures: list[Column], distinct: dict[str, str]) -> DataFrame:
+    """``measures`` of the lines per ``keys``, and for each name in ``distinct`` the number of its column's distinct values.
+
+    Every count reads its own narrow columns of ``lines``, which should be
+    stored. In a single pass, each line would be copied for every count, and
+    each copy would take up memory for all measures.
+    """
+    parts = [lines.groupBy(*keys).agg(*measures)] + [
+        lines.select(*keys, column).distinct().groupBy(*keys).agg(F.count(column).alias(name))
+        for name, column in distinct.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in rows.columns if c not in keys])
+
+
 # ---------------------------------------------------------------- trends
 
 def sales_trend_monthly(fact: DataFrame) -> DataFrame:
@@ -257,13 +274,11 @@ FROM g GROUP BY 1 ORDER BY total_customers DESC, customer_segment
 def report_customers(fact: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per customer with dated sales: age, segments, recency, totals,
     lifespan and averages.  Lines without a customer form one row."""
-    per_key = (_dated(fact).groupBy("customer_key")
-               .agg(F.countDistinct("order_number").alias("total_orders"),
-                    F.countDistinct("product_key").alias("total_products"),
-                    F.sum("sales_amount").cast("long").alias("total_sales"),
-                    F.sum("quantity").cast("long").alias("total_quantity"),
-                    F.min("order_date").alias("first_order_date"),
-                    F.max("order_date").alias("last_order_date")))
+    per_key = _grouped(_dated(fact), ["customer_key"], [
+        F.sum("sales_amount").cast("long").alias("total_sales"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date")], {"total_orders": "order_number", "total_products": "product_key"})
     dim = customers.select("customer_key", "customer_number", "first_name", "last_name", "birthdate")
     r = per_key.join(dim, "customer_key", "left")
     as_of_date = F.lit(as_of).cast("date")
@@ -341,14 +356,13 @@ FROM r GROUP BY 1 ORDER BY total_customers DESC, customer_segment
 def report_products(fact: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per product with dated sales: category, cost, recency, segment,
     totals and averages.  Lines without a product form one row."""
-    per_key = (_dated(fact).groupBy("product_key")
-               .agg(F.min("order_date").alias("first_sale_date"),
-                    F.max("order_date").alias("last_sale_date"),
-                    F.countDistinct("order_number").alias("total_orders"),
-                    F.countDistinct("customer_key").alias("total_customers"),
-                    F.sum("sales_amount").cast("long").alias("total_sales"),
-                    F.sum("quantity").cast("long").alias("total_quantity"),
-                    avg_selling_price("sales_amount", "quantity").alias("avg_selling_price")))
+    per_key = _grouped(_dated(fact), ["product_key"], [
+        F.min("order_date").alias("first_sale_date"),
+        F.max("order_date").alias("last_sale_date"),
+        F.sum("sales_amount").cast("long").alias("total_sales"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        avg_selling_price("sales_amount", "quantity").alias("avg_selling_price")],
+        {"total_orders": "order_number", "total_customers": "customer_key"})
     dim = products.select("product_key", "product_name", "category", "subcategory", "cost")
     r = per_key.join(dim, "product_key", "left").withColumn(
         "lifespan", completed_months("first_sale_date", "last_sale_date"))

@@ -60,6 +60,19 @@ def fact_rows(spark):
         ("c", 2, None, dt.date(2024, 3, 1), 7, 0)], FACT)
 
 
+def test_reports_do_not_copy_lines_to_count_distinct_values(spark):
+    fact = fact_rows(spark)
+    products = spark.createDataFrame([(1, "x", "k", "s", 3)], "product_key long, product_name string, category string, subcategory string, cost int")
+    customers = spark.createDataFrame([(1, "n", "f", "l", None)],
+                                      "customer_key long, customer_number string, first_name string, last_name string, birthdate date")
+    by_product, by_customer = analytics.report_products(fact, products), analytics.report_customers(fact, customers)
+    assert "Expand" not in plan(by_product) and "Expand" not in plan(by_customer)
+    assert {r.product_key: (r.total_orders, r.total_customers, r.total_sales) for r in by_product.collect()} == {
+        1: (1, 2, 20), None: (1, 1, 10), 2: (1, 0, 7)}
+    assert {r.customer_key: (r.total_orders, r.total_products, r.total_sales) for r in by_customer.collect()} == {
+        1: (2, 1, 15), 2: (1, 1, 10), None: (2, 1, 12)}
+
+
 def test_resent_lines_are_found_without_moving_all_lines(spark):
     # Made-up drop lines: the second file repeats one line of the first.
     values = ("SO1", "P", 1, 20250101, None, None, 5, 1, 5)
