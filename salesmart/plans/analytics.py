@@ -534,19 +534,18 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     """Customers per first-order month (cohort) and the share of each cohort
     that orders again ``months_since`` calendar months later.
 
-    Built from two aggregations: the distinct (customer, month) pairs of dated
-    lines, and each customer's first month; the pairs then meet their
-    customer's cohort in one equi-join on the customer.
+    The fact is read once: a window over each customer's distinct months finds
+    the first one, and a cohort's size is the number of its customers in month
+    0, in which all of them ordered.
     """
     active = (_dated(fact).where(F.col("customer_key").isNotNull())
               .select("customer_key", (F.year("order_date") * 12 + F.month("order_date") - 1).alias("m"))
               .distinct())
-    cohorts = active.groupBy("customer_key").agg(F.min("m").alias("c"))
-    sizes = cohorts.groupBy("c").agg(F.count(F.lit(1)).alias("cohort_size"))
-    counts = (active.join(cohorts, "customer_key")
+    counts = (active.withColumn("c", F.min("m").over(Window.partitionBy("customer_key")))
               .groupBy("c", (F.col("m") - F.col("c")).alias("months_since"))
               .agg(F.count(F.lit(1)).alias("customers")))
-    return (counts.join(sizes, "c")
+    first_month = F.when(F.col("months_since") == 0, F.col("customers"))
+    return (counts.withColumn("cohort_size", F.max(first_month).over(Window.partitionBy("c")))
             .select(F.floor(F.col("c") / 12).cast("int").alias("cohort_year"),
                     (F.pmod(F.col("c"), F.lit(12)) + 1).cast("int").alias("cohort_month"),
                     F.col("months_since").cast("int").alias("months_since"),

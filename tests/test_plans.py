@@ -82,3 +82,9 @@ def test_resent_lines_are_found_without_moving_all_lines(spark):
     marked = increments.mark_resent(lines, increments.stored(spark, "/nowhere", "bronze.sales_drop_lines"))
     assert "Exchange hashpartitioning" not in plan(marked) and "SortAggregate" not in plan(marked)
     assert sorted((r.file_name[-15:-9], r.line_no) for r in marked.where("resent").collect()) == [(rows[2][0][-15:-9], 2)]
+
+
+def test_cohorts_read_the_fact_once(spark):
+    found = analytics.customer_cohort_retention(fact_rows(spark))
+    assert plan(found).count("Scan ExistingRDD") == 1
+    assert [tuple(r) for r in found.collect()] == [(2024, 1, 0, 2, 2, 1.0)]
