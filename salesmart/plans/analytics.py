@@ -489,11 +489,9 @@ def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     countries = customers.select("customer_key", "country")
     lines = _dated(fact).select(F.year("order_date").alias("order_year"), "customer_key",
                                 "order_number", "sales_amount")
-    return (lines.join(countries, "customer_key", "left")
-            .groupBy("country", "order_year")
-            .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
-                 F.countDistinct("order_number").alias("total_orders"),
-                 F.countDistinct("customer_key").alias("total_customers"))
+    located = materialize(lines.join(countries, "customer_key", "left"), "located-lines")
+    return (_grouped(located, ["country", "order_year"], [F.sum("sales_amount").cast("long").alias("total_sales")],
+                     {"total_orders": "order_number", "total_customers": "customer_key"})
             .orderBy(F.col("country").asc_nulls_last(), "order_year"))
 
 

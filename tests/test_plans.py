@@ -84,6 +84,13 @@ def test_resent_lines_are_found_without_moving_all_lines(spark):
     assert sorted((r.file_name[-15:-9], r.line_no) for r in marked.where("resent").collect()) == [(rows[2][0][-15:-9], 2)]
 
 
+def test_sales_by_country_count_each_value_once(spark):
+    customers = spark.createDataFrame([(1, "Canada"), (2, "Canada")], "customer_key long, country string")
+    found = analytics.sales_by_country(fact_rows(spark), customers)
+    assert "Expand" not in plan(found)
+    assert [tuple(r) for r in found.collect()] == [("Canada", 2024, 25, 2, 2), (None, 2024, 12, 2, 0)]
+
+
 def test_cohorts_read_the_fact_once(spark):
     found = analytics.customer_cohort_retention(fact_rows(spark))
     assert plan(found).count("Scan ExistingRDD") == 1
