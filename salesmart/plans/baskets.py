@@ -5,31 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators import broadcast_if_small
 from salesmart.plans.star import GOLD_CTES
 from salesmart.sources.storage import materialize
 
-#: Products of an order that meet in one task, at most on average; larger orders are cut into blocks.
+#: Products of an order whose pairs one task lists, at most; the products of larger orders are cut into blocks.
 BLOCK_PRODUCTS = 200
 
 
+def order_products(lines: DataFrame) -> DataFrame:
+    """The distinct products of every order in ascending order: order_number, products."""
+    return lines.groupBy("order_number").agg(F.array_sort(F.collect_set("product_key")).alias("products"))
+
+
 def shared_orders(baskets: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
     """How many orders two products share: a, b (a < b), orders_together.
 
-    ``baskets`` has distinct rows of order_number and product_key. The products
-    of a large order are dealt to blocks, and each pair of blocks is joined for
-    itself, so the pairs of one order are spread over many tasks.
+    ``baskets`` has rows of order_number and product_key.
+    """
+    return count_pairs(order_products(baskets), block_products)
+
+
+def count_pairs(orders: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
+    """How many of the orders (see :func:`order_products`) hold both of two products: a, b (a < b), orders_together.
+
+    An order lists its own pairs, without a join. The products of a large order
+    are dealt to blocks, and each pair of blocks is joined for itself, so the
+    pairs of one order are spread over many tasks.
     """
-    blocks = F.ceil(F.col("products") / block_products).cast("int")
-    large = baskets.groupBy("order_number").agg(F.count("*").alias("products")).where(
-        F.col("products") > block_products).select("order_number", blocks.alias("blocks"))
-    sized = baskets.join(broadcast_if_small(large), "order_number", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    size = F.size("products")
+    later = F.slice("products", F.col("place") + 2, size)
+    listed = (orders.where(size.between(2, block_products)).select("products", F.posexplode("products").alias("place", "a"))
+              .select("a", F.explode(later).alias("b")))
+    blocks = F.ceil(size / block_products).cast("int")
+    large = orders.where(size > block_products).select("order_number", blocks.alias("blocks"), F.explode("products").alias("product_key"))
     own = F.pmod(F.xxhash64("product_key"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = sized.select("order_number", F.col("product_key").alias("a"), own.alias("block_a"), every.alias("block_b"))
-    right = sized.select("order_number", F.col("product_key").alias("b"), own.alias("block_b"), every.alias("block_a"))
-    return (left.join(right, ["order_number", "block_a", "block_b"]).where("a < b")
-            .groupBy("a", "b").agg(F.count("*").alias("orders_together")))
+    left = large.select("order_number", F.col("product_key").alias("a"), own.alias("block_a"), every.alias("block_b"))
+    right = large.select("order_number", F.col("product_key").alias("b"), own.alias("block_b"), every.alias("block_a"))
+    joined = left.join(right, ["order_number", "block_a", "block_b"]).where("a < b").select("a", "b")
+    return listed.unionByName(joined).groupBy("a", "b").agg(F.count("*").alias("orders_together"))
 
 
 def products_bought_together(fact: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
@@ -38,15 +52,15 @@ def products_bought_together(fact: DataFrame, products: DataFrame, n: int = 5) -
     confidence is the share of the product's orders that hold the other one
     too; lift compares it with the other's share of all orders.
     """
-    baskets = materialize(fact.where(F.col("product_key").isNotNull() & F.col("order_number").isNotNull())
-                          .select("order_number", "product_key").distinct(), "baskets")
-    pairs = materialize(shared_orders(baskets), "product-pairs")
+    baskets = materialize(order_products(
+        fact.where(F.col("product_key").isNotNull() & F.col("order_number").isNotNull())), "baskets")
+    pairs = materialize(count_pairs(baskets), "product-pairs")
     both = pairs.select(F.col("a").alias("product_key"), F.col("b").alias("other_product_key"), "orders_together").unionByName(
         pairs.select(F.col("b").alias("product_key"), F.col("a").alias("other_product_key"), "orders_together"))
     best = Window.partitionBy("product_key").orderBy(F.desc("orders_together"), "other_product_key")
     top = both.withColumn("pair_rank", F.row_number().over(best)).where(F.col("pair_rank") <= n)
-    orders = baskets.select("order_number").distinct().count()
-    sold = baskets.groupBy("product_key").agg(F.count("*").alias("orders")).join(
+    orders = baskets.count()
+    sold = baskets.select(F.explode("products").alias("product_key")).groupBy("product_key").agg(F.count("*").alias("orders")).join(
         products.select("product_key", "product_name"), "product_key", "left")
     others = sold.select(F.col("product_key").alias("other_product_key"), F.col("product_name").alias("other_product_name"),
                          F.col("orders").alias("other_orders"))

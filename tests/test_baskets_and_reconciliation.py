@@ -33,6 +33,13 @@ def test_pairs_of_large_orders_match_a_plain_count(spark):
     assert {(r.a, r.b): r.orders_together for r in found.collect()} == expected
 
 
+def test_repeated_lines_count_once(spark):
+    lines = [("o1", 1), ("o1", 2), ("o1", 2), ("o2", 1), ("o2", 2), ("o2", 3), ("o3", 3), ("o3", 3)]
+    for block in (1, 200):
+        found = baskets.shared_orders(spark.createDataFrame(lines, "order_number string, product_key long"), block)
+        assert {(r.a, r.b): r.orders_together for r in found.collect()} == {(1, 2): 2, (1, 3): 1, (2, 3): 1}
+
+
 def test_layer_sums_add_up(spark, small):
     rows = jobs.reconcile_sales_layers(spark, small).collect()
     assert all(r.source_sales + r.repair_change + r.join_change == r.gold_sales for r in rows)
