@@ -1,6 +1,8 @@
 """Batch loads: round trip, one load time per run, failures keep published
 tables, reruns give the same tables."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,14 @@ def test_refresh_round_trip_and_rerun(spark, small, tmp_path):
     assert spark.sql("SELECT count(*) FROM report_customers").first()[0] == first[("report", "report_customers")]
 
 
+def test_stored_tables_are_smaller_than_by_default(spark, small, tmp_path):
+    sales = read_extracts(spark, small)["crm_sales_details"]
+    sales.write.parquet(str(tmp_path / "default"))
+    staged = stage(sales, str(tmp_path), "bronze", "crm_sales_details", "1")
+    usual, stored = (sum(f.stat().st_size for f in Path(folder).glob("*.parquet")) for folder in (tmp_path / "default", staged.path))
+    assert stored < 0.9 * usual
+
+
 def test_failed_bronze_load_names_table_and_keeps_old_rows(spark, small, tmp_path):
     root = str(tmp_path / "wh")
     extracts = read_extracts(spark, small)
