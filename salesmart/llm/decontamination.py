@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_table, without
+from salesmart.llm.tables import in_small_batches, read_table, without
 
 WINDOW_WORDS = 10
 #: Characters of test items that go into one automaton (about a hundred times as many bytes of memory).
@@ -89,7 +89,7 @@ def find_benchmark_text(
         F.col("item_id").cast("string").alias("item_id"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + chars // automaton_chars
-    found = documents.select(
+    found = in_small_batches(documents).select(
         "doc_id", "text", F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<string>").alias("items"), F.array().cast(SPANS_DDL).alias("spans"))
     schema = f"doc_id {dict(documents.dtypes)['doc_id']}, text string, n_words bigint, items array<string>, spans {SPANS_DDL}"

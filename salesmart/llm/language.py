@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import id_list, read_table, without
+from salesmart.llm.tables import id_list, in_small_batches, read_table, without
 from salesmart.sources.storage import materialize
 
 HASH_BITS = 16
@@ -92,7 +92,7 @@ def train_languages(documents: DataFrame, rows: int = TRAINING_ROWS, least_rows:
         first = Window.partitionBy(*group).orderBy("order", "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(first)).where(F.col("place") <= rows).drop("place")
     chosen = chosen.drop("order")
-    sample = documents.select("doc_id", "text").join(id_list(chosen, "language-sample"), "doc_id").select("language", "text")
+    sample = in_small_batches(documents).select("doc_id", "text").join(id_list(chosen, "language-sample"), "doc_id").select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of language, trigram and its number; texts count as trigram -1."""
@@ -134,7 +134,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, markup: bool = Fal
         return pd.DataFrame(found, columns=["evidence", "familiar"])
 
     declared = F.nullif(F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]+)", 1)), F.lit(""))
-    scored = rows.select(
+    scored = in_small_batches(rows).select(
         "id", declared.alias("declared"), F.lower("suffix").alias("suffix"), F.lower("host").alias("host"),
         F.lower("domain").alias("domain"), likelihoods("text").alias("read")).select(
         "*", F.col("read.evidence").alias("text_evidence"), F.col("read.familiar").alias("familiar")).drop("read")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import id_list, read_table, without
+from salesmart.llm.tables import id_list, in_small_batches, read_table, without
 from salesmart.sources.storage import materialize
 
 SHINGLE_WORDS = 5
@@ -280,7 +280,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     document itself included. A NULL text or one without words has no shingles
     and no links. A row without doc_id can link others but never names a group.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = in_small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summary = materialize(texts.mapInArrow(summarise, "doc_id bigint, n_shingles bigint, set bigint, parities binary"),
                           "shingle-sets")
     frequent = (

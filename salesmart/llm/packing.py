@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm.tables import read_table
+from salesmart.llm.tables import in_small_batches, read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -178,7 +178,7 @@ def pack_documents(
         if encoded:
             yield from flush()
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = in_small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     # The order inside a partition is fixed, so a task that runs again packs the same sequences.
     dealt = texts.repartition(F.xxhash64(F.lit("packing"), "doc_id")).sortWithinPartitions("doc_id", "text")
     return dealt.mapInArrow(pack, PIECES_DDL)

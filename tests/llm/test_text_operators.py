@@ -300,3 +300,20 @@ def test_held_out_fold(spark):
     from salesmart.llm.tables import held_out
     rows = spark.range(50).select(F.col("id").alias("doc_id"), held_out("id").alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in rows)
+
+
+def test_long_texts_reach_python_a_few_mb_at_a_time(spark, nothing):
+    def sizes(batches):
+        import pyarrow as pa
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("words "), 100_000).alias("text"))
+    for operator in (
+        near_duplicates.near_duplicate_groups,
+        lambda documents: packing.pack_documents(documents, os.environ["TOKENIZER_DIR"]),
+        lambda documents: decontamination.find_benchmark_text(documents, documents.select(F.col("doc_id").alias("item_id"), "text")),
+    ):
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        operator(nothing)
+        assert texts.mapInArrow(sizes, "bytes bigint").agg(F.max("bytes")).first()[0] < 6_000_000
