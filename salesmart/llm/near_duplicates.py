@@ -184,6 +184,17 @@ def with_size_bands(places: DataFrame) -> DataFrame:
     return reached.withColumn("bands", F.struct(F.least("own", "other"), F.greatest("own", "other"))).drop("own", "other")
 
 
+def where_groups_meet(sized: DataFrame) -> DataFrame:
+    """The places (shingle, bands, component) whose shingle and bands are shared with another component.
+
+    Most places share them with no other set, or only with their own group. Places that
+    are dealt by shingle already are told apart where they are, so only these few move on.
+    """
+    meeting = Window.partitionBy("shingle", "bands")
+    return sized.withColumn("low", F.min("component").over(meeting)).withColumn("high", F.max("component").over(meeting)).where(
+        "low < high").drop("low", "high")
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether sorted sets have 100 * intersection >= 75 * union."""
     need = common_needed(len(a), len(b))
@@ -319,7 +330,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Shingles whose sets are all in one group already have nothing left to compare.
     mixed = placed.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
     open_places = mixed.where("low < high").select("shingle", "set", "size", "at", "component")
-    sized = with_size_bands(open_places)
+    sized = where_groups_meet(with_size_bands(open_places))
     left, right = sized.alias("l"), sized.alias("r")
     across = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.bands") == F.col("r.bands"))
                        & (F.col("l.set") < F.col("r.set"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_table
+from salesmart.llm.tables import BROADCAST_IDS, read_table
 from salesmart.sources.storage import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -152,15 +152,26 @@ def find_personal_data(documents: DataFrame, name: str = "spans") -> DataFrame:
     rank = F.array_position(F.array(*[F.lit(k) for k in (*KINDS, OTHER)]), F.col("kind"))
     spans = values.where(F.col("kind") != OTHER).select("key", "kind", "start", "end").unionByName(
         new.select("key", "kind", "start", "end"))
-    per_text = spans.groupBy("key").agg(F.transform(
+    per_text = materialize(spans.groupBy(F.col("key").alias("__key")).agg(F.transform(
         F.array_sort(F.collect_list(F.struct(rank.alias("rank"), "start", "end", "kind"))),
-        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
+        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("__spans")), "text-spans")
     kept = [F.coalesce("text", F.lit("")).alias("text") if c == "text" else F.col(c) for c in documents.columns]
-    return documents.select(*kept, key.alias("__key")).join(
-        per_text.select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "__key", "left").select(
+    return with_spans(documents.select(*kept, key.alias("__key")), per_text).select(
         *documents.columns, F.coalesce("__spans", F.expr(f"CAST(array() AS {SPANS_DDL})")).alias(name))
 
 
+def with_spans(texts: DataFrame, per_text: DataFrame) -> DataFrame:
+    """All texts with the __spans of their __key, or NULL.
+
+    While the keys with spans are few enough to broadcast, only texts that have spans are shuffled.
+    """
+    keys = per_text.select("__key")
+    if keys.limit(BROADCAST_IDS + 1).count() > BROADCAST_IDS:
+        return texts.join(per_text, "__key", "left")
+    found = texts.join(F.broadcast(keys), "__key", "left_semi").join(per_text, "__key")
+    return found.unionByName(texts.join(F.broadcast(keys), "__key", "left_anti"), allowMissingColumns=True)
+
+
 def redact(rows: DataFrame, text: str, spans: str) -> DataFrame:
     """Replace every span of a text column by its kind in brackets; of overlapping spans the first and longest names it.
 

@@ -317,3 +317,33 @@ def test_long_texts_reach_python_a_few_mb_at_a_time(spark, nothing):
         spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
         operator(nothing)
         assert texts.mapInArrow(sizes, "bytes bigint").agg(F.max("bytes")).first()[0] < 6_000_000
+
+
+def test_only_places_where_groups_meet_are_dealt_anew(spark):
+    places = spark.createDataFrame(
+        [(1, 10, 10, 0, 10), (1, 11, 10, 0, 10), (1, 12, 900, 0, 12),  # one group among small sets, one among large
+         (2, 20, 50, 0, 20), (2, 21, 51, 1, 21)],
+        "shingle bigint, set bigint, size int, at int, component bigint").repartition(3, "shingle")
+    met = near_duplicates.where_groups_meet(near_duplicates.with_size_bands(places))
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.set for r in met.collect()} == {20, 21}
+
+
+def test_texts_without_personal_data_are_not_shuffled(spark, monkeypatch):
+    # Made-up addresses.
+    rows = [(k, f"write to u{k}@mail.example" if k % 10 == 0 else f"text {'x' * k}") for k in range(50)] + [(None, None)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("n_chars", F.lit(0))
+    expected = [(k, "write to [email]" if k is not None and k % 10 == 0 else t or "") for k, t in rows]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffled = {}
+        for most in (personal_data.BROADCAST_IDS, 2):  # few keys, then too many to broadcast
+            monkeypatch.setattr(personal_data, "BROADCAST_IDS", most)
+            redacted = personal_data.redact_documents(texts)
+            assert sorted(((r.doc_id, r.text) for r in redacted.collect()), key=str) == sorted(expected, key=str)
+            plan = redacted._jdf.queryExecution().executedPlan().toString()
+            shuffled[most] = "LeftAnti" not in plan
+        assert list(shuffled.values()) == [False, True]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
